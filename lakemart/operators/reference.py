@@ -1,0 +1,36 @@
+"""Reports that match silver labels against the reference list of origin countries.
+
+Silver is first reduced to one row per label, so the join with the list is
+between two small frames and never shuffles silver itself.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakemart.functions.numeric import round_measure
+
+
+def _per_label(silver: DataFrame) -> DataFrame:
+    return silver.groupBy("Country").agg(F.count(F.lit(1)).alias("_lines"), F.sum("FoodValue").alias("_sum"))
+
+
+def region_totals(silver: DataFrame, origins: DataFrame) -> DataFrame:
+    """Countries, lines and value per trade region; unmatched labels form the null region."""
+    ref = origins.select(F.col("Country").alias("_ref"), "Region")
+    labels = _per_label(silver)
+    matched = labels.join(ref, labels["Country"] == ref["_ref"], "left")
+    return matched.groupBy("Region").agg(
+        F.count(F.lit(1)).alias("Countries"),
+        F.sum("_lines").alias("Lines"),
+        round_measure(F.sum("_sum")).alias("TotalValue_MillionUSD"),
+    )
+
+
+def unknown_origin_labels(silver: DataFrame, origins: DataFrame) -> DataFrame:
+    """Silver labels equal to no reference country, with their lines and rounded value."""
+    ref = origins.select(F.col("Country").alias("_ref"))
+    labels = _per_label(silver)
+    unknown = labels.join(ref, labels["Country"] == ref["_ref"], "left_anti")
+    return unknown.select("Country", F.col("_lines").alias("Lines"), round_measure("_sum").alias("Value"))
