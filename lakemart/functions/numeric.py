@@ -20,3 +20,70 @@ def to_decimal(column: Column | str, precision: int = 15, scale: int = 2) -> Col
     """Fixed-point value for reports, rounded half up; null when it does not fit."""
     c = F.col(column) if isinstance(column, str) else column
     return c.try_cast(DecimalType(precision, scale))
+
+
+# Sums that get rounded are computed exactly: each double becomes a decimal
+# (through its shortest text, so 7.114 is exactly 7.114) and decimals add
+# without error.  A double sum depends on the order of addition, which varies
+# with partitioning, and a total that lands on a rounding tie (x.xx5, common
+# for amounts with three decimals) would round either way.  Values a decimal
+# cannot hold (infinite, NaN, or beyond 1e26) switch the group back to the
+# double sum, so infinities still propagate.
+EXACT_TYPE = DecimalType(38, 10)
+EXACT_LIMIT = 1e26
+
+
+def _col(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
+def _representable(c: Column) -> Column:
+    return F.abs(c) < F.lit(EXACT_LIMIT)
+
+
+def exact_sum(column: Column | str) -> Column:
+    """Aggregate: the sum of a double column, exact for finite values, as a double."""
+    c = _col(column)
+    inexact = F.count(F.when(c.isNotNull() & ~_representable(c), F.lit(1)))
+    exact = F.sum(F.when(_representable(c), c.try_cast(EXACT_TYPE))).cast("double")
+    return F.when(inexact == 0, exact).otherwise(F.sum(c))
+
+
+def exact_avg(column: Column | str) -> Column:
+    """Aggregate: the mean of a double column, divided in decimal from its exact sum."""
+    c = _col(column)
+    inexact = F.count(F.when(c.isNotNull() & ~_representable(c), F.lit(1)))
+    exact = (F.sum(F.when(_representable(c), c.try_cast(EXACT_TYPE))) / F.count(c)).cast("double")
+    return F.when(inexact == 0, exact).otherwise(F.avg(c))
+
+
+def sum_parts(column: Column | str, prefix: str) -> list[Column]:
+    """Aggregates to store per group when sums are rolled up further: decimal sum, double sum, inexact count."""
+    c = _col(column)
+    return [
+        F.sum(F.when(_representable(c), c.try_cast(EXACT_TYPE))).alias(f"{prefix}_d"),
+        F.sum(c).alias(f"{prefix}_f"),
+        F.count(F.when(c.isNotNull() & ~_representable(c), F.lit(1))).alias(f"{prefix}_x"),
+        F.count(c).alias(f"{prefix}_n"),
+    ]
+
+
+def merge_parts(prefix: str, window=None, out: str | None = None) -> list[Column]:
+    """Aggregates (or window aggregates) adding up ``sum_parts`` columns, named with ``out`` (default ``prefix``)."""
+    out = out or prefix
+    merged = []
+    for part in ("d", "f", "x", "n"):
+        total = F.sum(F.col(f"{prefix}_{part}"))
+        merged.append((total.over(window) if window is not None else total).alias(f"{out}_{part}"))
+    return merged
+
+
+def parts_sum(prefix: str) -> Column:
+    """The sum (as a double) described by ``sum_parts`` columns."""
+    return F.when(F.col(f"{prefix}_x") == 0, F.col(f"{prefix}_d").cast("double")).otherwise(F.col(f"{prefix}_f"))
+
+
+def parts_avg(prefix: str) -> Column:
+    """The mean described by ``sum_parts`` columns."""
+    exact = (F.col(f"{prefix}_d") / F.col(f"{prefix}_n")).cast("double")
+    return F.when(F.col(f"{prefix}_x") == 0, exact).otherwise(F.col(f"{prefix}_f") / F.col(f"{prefix}_n"))

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakemart.functions.numeric import round_measure
+from lakemart.functions.numeric import exact_avg, exact_sum, merge_parts, parts_avg, parts_sum, round_measure, sum_parts
 from lakemart.operators.ranking import sort_by_keys, sort_by_measure, sort_within_period
 
 _HOW = {
-    "sum": F.sum,
-    "avg": F.avg,
-    "mean": F.avg,
+    "sum": exact_sum,
+    "avg": exact_avg,
+    "mean": exact_avg,
     "max": F.max,
     "min": F.min,
 }
@@ -70,19 +70,19 @@ def gold_partials(silver: DataFrame) -> DataFrame:
     Every gold mart is a roll-up of these partials, so one silver scan feeds all
     of them; the result has at most years x countries x categories rows.
     """
-    return silver.groupBy("YearNum", "Country", "Category").agg(
-        F.sum("FoodValue").alias("_sum"), F.count("FoodValue").alias("_n")
-    )
+    return silver.groupBy("YearNum", "Country", "Category").agg(*sum_parts("FoodValue", "_v"))
 
 
 def marts_from_partials(partials: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The country, year-category and category-average marts from ``gold_partials``."""
-    country = partials.groupBy("Country").agg(round_measure(F.sum("_sum")).alias("TotalValue_MillionUSD"))
-    year_category = partials.groupBy("YearNum", "Category").agg(
-        round_measure(F.sum("_sum")).alias("YearlyValue_MillionUSD")
+    country = partials.groupBy("Country").agg(*merge_parts("_v")).select(
+        "Country", round_measure(parts_sum("_v")).alias("TotalValue_MillionUSD")
+    )
+    year_category = partials.groupBy("YearNum", "Category").agg(*merge_parts("_v")).select(
+        "YearNum", "Category", round_measure(parts_sum("_v")).alias("YearlyValue_MillionUSD")
     )
-    average = partials.groupBy("Category").agg(
-        round_measure(F.sum("_sum") / F.sum("_n")).alias("Promedio_Millones_USD")
+    average = partials.groupBy("Category").agg(*merge_parts("_v")).select(
+        "Category", round_measure(parts_avg("_v")).alias("Promedio_Millones_USD")
     )
     return (
         sort_by_measure(country, "TotalValue_MillionUSD", ["Country"]),
@@ -135,12 +135,14 @@ def country_share_of_total(silver: DataFrame) -> DataFrame:
     only extra work over the country mart is a one-partition window over that
     small result.
     """
-    sums = silver.groupBy("Country").agg(F.sum("FoodValue").alias("_sum"))
-    grand = F.sum("_sum").over(Window.partitionBy())
-    return sums.select(
+    sums = silver.groupBy("Country").agg(*sum_parts("FoodValue", "_v"))
+    with_grand = sums.select("*", *merge_parts("_v", Window.partitionBy(), out="_g"))
+    country_sum = parts_sum("_v")
+    grand = parts_sum("_g")
+    return with_grand.select(
         "Country",
-        round_measure("_sum").alias("TotalValue_MillionUSD"),
-        F.when(grand != 0, round_measure(F.lit(100.0) * F.col("_sum") / grand, 4)).alias("SharePct"),
+        round_measure(country_sum).alias("TotalValue_MillionUSD"),
+        F.when(grand != 0, round_measure(F.lit(100.0) * country_sum / grand, 4)).alias("SharePct"),
     )
 
 
@@ -148,7 +150,7 @@ def year_country_rollup(silver: DataFrame) -> DataFrame:
     """Value and line count per (year, country), per year, and overall, in one result."""
     return silver.rollup("YearNum", "Country").agg(
         F.count(F.lit(1)).alias("Lines"),
-        round_measure(F.sum("FoodValue")).alias("Value"),
+        round_measure(exact_sum("FoodValue")).alias("Value"),
     ).select("YearNum", "Country", "Lines", "Value")
 
 
@@ -156,7 +158,7 @@ def commodity_totals(silver: DataFrame) -> DataFrame:
     """Line count and rounded value per exact Commodity text (null is its own group)."""
     return silver.groupBy("Commodity").agg(
         F.count(F.lit(1)).alias("Lines"),
-        round_measure(F.sum("FoodValue")).alias("TotalValue_MillionUSD"),
+        round_measure(exact_sum("FoodValue")).alias("TotalValue_MillionUSD"),
     )
 
 
@@ -182,7 +184,9 @@ def country_active_years(silver: DataFrame) -> DataFrame:
 
 
 def _country_year_sums(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("Country", "YearNum").agg(F.sum("FoodValue").alias("_sum"))
+    return silver.groupBy("Country", "YearNum").agg(*sum_parts("FoodValue", "_v")).withColumn(
+        "_sum", parts_sum("_v")
+    )
 
 
 def country_cumulative_total(silver: DataFrame) -> DataFrame:
@@ -193,11 +197,12 @@ def country_cumulative_total(silver: DataFrame) -> DataFrame:
     """
     sums = _country_year_sums(silver)
     running = Window.partitionBy("Country").orderBy("YearNum").rowsBetween(Window.unboundedPreceding, 0)
-    return sums.select(
+    cumulative = sums.select("Country", "YearNum", "_sum", *merge_parts("_v", running, out="_c"))
+    return cumulative.select(
         "Country",
         "YearNum",
         round_measure("_sum").alias("YearlyValue_MillionUSD"),
-        round_measure(F.sum("_sum").over(running)).alias("CumulativeValue_MillionUSD"),
+        round_measure(parts_sum("_c")).alias("CumulativeValue_MillionUSD"),
     )
 
 
@@ -233,5 +238,5 @@ def delivery_lag_profile(silver: DataFrame) -> DataFrame:
     return (
         silver.withColumn("LagYears", (utc_year("DeliveredAt") - F.col("YearNum")).cast("int"))
         .groupBy("YearNum", "LagYears")
-        .agg(F.count(F.lit(1)).alias("Lines"), round_measure(F.sum("FoodValue")).alias("Value"))
+        .agg(F.count(F.lit(1)).alias("Lines"), round_measure(exact_sum("FoodValue")).alias("Value"))
     )

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.numeric import round_measure
+from lakemart.functions.numeric import merge_parts, parts_sum, round_measure, sum_parts
 
 
 def _per_label(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("Country").agg(F.count(F.lit(1)).alias("_lines"), F.sum("FoodValue").alias("_sum"))
+    return silver.groupBy("Country").agg(F.count(F.lit(1)).alias("_lines"), *sum_parts("FoodValue", "_v"))
 
 
 def region_totals(silver: DataFrame, origins: DataFrame) -> DataFrame:
@@ -21,10 +21,11 @@ def region_totals(silver: DataFrame, origins: DataFrame) -> DataFrame:
     ref = origins.select(F.col("Country").alias("_ref"), "Region")
     labels = _per_label(silver)
     matched = labels.join(ref, labels["Country"] == ref["_ref"], "left")
-    return matched.groupBy("Region").agg(
-        F.count(F.lit(1)).alias("Countries"),
-        F.sum("_lines").alias("Lines"),
-        round_measure(F.sum("_sum")).alias("TotalValue_MillionUSD"),
+    per_region = matched.groupBy("Region").agg(
+        F.count(F.lit(1)).alias("Countries"), F.sum("_lines").alias("Lines"), *merge_parts("_v")
+    )
+    return per_region.select(
+        "Region", "Countries", "Lines", round_measure(parts_sum("_v")).alias("TotalValue_MillionUSD")
     )
 
 
@@ -33,4 +34,4 @@ def unknown_origin_labels(silver: DataFrame, origins: DataFrame) -> DataFrame:
     ref = origins.select(F.col("Country").alias("_ref"))
     labels = _per_label(silver)
     unknown = labels.join(ref, labels["Country"] == ref["_ref"], "left_anti")
-    return unknown.select("Country", F.col("_lines").alias("Lines"), round_measure("_sum").alias("Value"))
+    return unknown.select("Country", F.col("_lines").alias("Lines"), round_measure(parts_sum("_v")).alias("Value"))

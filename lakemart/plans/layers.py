@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.plans import jobs
-from lakemart.plans.tables import raw_feed, table
+from lakemart.plans.tables import COUNTRY_MART_CTE, COUNTRY_TOTALS_SQL, LANDED_FEED_SQL, feed_ctes, raw_feed, sql_avg, sql_round, sql_sum, table
+from lakemart.plans.tables import SILVER_ROWS_SQL as _SILVER_ROWS_SQL
 from lakemart.sources.catalog import drop_table, ensure_database, read_table, register_table, sync_table
 from lakemart.sources.documents import DocumentCollection
 from lakemart.sources.files import read_parquet, write_parquet
@@ -148,3 +149,27 @@ def partitioned_silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, silver, f"{spec.silver}_by_year", f"{spec.database}.silver_by_year", spec.database_location
     )
     return table_rows.select(*silver.columns)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+BRONZE_ROWS_SQL = LANDED_FEED_SQL
+SILVER_ROWS_SQL = _SILVER_ROWS_SQL
+COUNTRY_MART_SQL = COUNTRY_TOTALS_SQL
+
+YEAR_CATEGORY_MART_SQL = f"""WITH {feed_ctes()}
+SELECT YearNum, Category, {sql_round(sql_sum('FoodValue'))} AS YearlyValue_MillionUSD
+FROM silver GROUP BY YearNum, Category"""
+
+CATEGORY_AVERAGE_MART_SQL = f"""WITH {feed_ctes()}
+SELECT Category, {sql_round(sql_avg('FoodValue'))} AS Promedio_Millones_USD
+FROM silver GROUP BY Category"""
+
+YEARLY_EXPORT_SQL = f"""WITH {feed_ctes()}
+SELECT YearNum, Country, Category, {sql_round(sql_sum('FoodValue'))} AS YearlyValue_MillionUSD
+FROM silver GROUP BY YearNum, Country, Category"""
+
+PUBLISHED_REPORT_SQL = f"""WITH {feed_ctes()}, {COUNTRY_MART_CTE}
+SELECT Country AS Pais_Origen, TRY_CAST(TotalValue_MillionUSD AS DECIMAL(15,2)) AS Millones_USD
+FROM country_mart WHERE Country NOT LIKE '%WORLD%'
+ORDER BY TotalValue_MillionUSD DESC, Country LIMIT 5"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakemart.functions.documents import to_documents
 from lakemart.operators import breakdowns, marts, reference
 from lakemart.operators.ranking import preview, top_k, top_k_report
-from lakemart.plans.tables import country_mart, landed_feed, silver, table
+from lakemart.plans.tables import COUNTRY_MART_CTE, country_mart, feed_ctes, landed_feed, silver, sql_avg, sql_round, sql_sum, table
 
 
 def top_countries_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,3 +113,111 @@ def top_five_origin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_documents_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country-mart row as one JSON document text."""
     return to_documents(country_mart(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+_SILVER = f"WITH {feed_ctes()}"
+_MART = f"WITH {feed_ctes()}, {COUNTRY_MART_CTE}"
+
+TOP_COUNTRIES_PER_YEAR_SQL = f"""{_SILVER},
+sums AS (SELECT YearNum, Country, {sql_sum('FoodValue')} AS s FROM silver GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY YearNum ORDER BY s DESC, Country) AS r FROM sums)
+SELECT YearNum, CAST(r AS INTEGER) AS Rank, Country, {sql_round('s')} AS YearlyValue_MillionUSD
+FROM ranked WHERE r <= 5"""
+
+TOP_CATEGORY_PER_YEAR_SQL = f"""{_SILVER},
+sums AS (SELECT YearNum, Category, {sql_sum('FoodValue')} AS s FROM silver GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY YearNum ORDER BY s DESC, Category NULLS FIRST) AS r,
+         sum(s) OVER (PARTITION BY YearNum) AS t
+  FROM sums)
+SELECT YearNum, Category, {sql_round('s')} AS YearlyValue_MillionUSD, {sql_round('t')} AS YearTotal_MillionUSD
+FROM ranked WHERE r = 1"""
+
+TOP_CATEGORY_PER_COUNTRY_SQL = f"""{_SILVER},
+sums AS (SELECT Country, Category, {sql_sum('FoodValue')} AS s FROM silver GROUP BY 1, 2),
+totals AS (SELECT Country, sum(s) AS t FROM sums GROUP BY 1),
+ranked AS (
+  SELECT sums.*, row_number() OVER (PARTITION BY Country ORDER BY s DESC, Category) AS r
+  FROM sums WHERE Category IS NOT NULL)
+SELECT r.Country, r.Category, {sql_round('r.s')} AS CategoryValue_MillionUSD,
+       {sql_round('t.t')} AS CountryValue_MillionUSD
+FROM ranked r JOIN totals t ON r.Country = t.Country WHERE r.r = 1"""
+
+COUNTRY_YEAR_GROWTH_SQL = f"""{_SILVER},
+sums AS (SELECT Country, YearNum, {sql_sum('FoodValue')} AS s FROM silver GROUP BY 1, 2)
+SELECT a.Country, a.YearNum, {sql_round('a.s')} AS YearlyValue_MillionUSD,
+       {sql_round('b.s')} AS PrevYearValue_MillionUSD,
+       CASE WHEN b.s IS NOT NULL AND b.s <> 0 THEN {sql_round('100.0 * (a.s - b.s) / b.s')} END AS GrowthPct
+FROM sums a LEFT JOIN sums b ON a.Country = b.Country AND b.YearNum = a.YearNum - 1"""
+
+COUNTRY_SHARE_OF_TOTAL_SQL = f"""{_SILVER},
+sums AS (SELECT Country, {sql_sum('FoodValue')} AS s FROM silver GROUP BY 1),
+grand AS (SELECT sum(s) AS g FROM sums)
+SELECT Country, {sql_round('s')} AS TotalValue_MillionUSD,
+       CASE WHEN g <> 0 THEN {sql_round('100.0 * s / g', 4)} END AS SharePct
+FROM sums, grand"""
+
+YEAR_COUNTRY_ROLLUP_SQL = f"""{_SILVER}
+SELECT YearNum, Country, count(*) AS Lines, {sql_round(sql_sum('FoodValue'))} AS Value
+FROM silver GROUP BY ROLLUP (YearNum, Country)"""
+
+COMMODITY_TOTALS_SQL = f"""{_SILVER}
+SELECT Commodity, count(*) AS Lines, {sql_round(sql_sum('FoodValue'))} AS TotalValue_MillionUSD
+FROM silver GROUP BY Commodity"""
+
+COUNTRY_COMMODITY_COUNTS_SQL = f"""{_SILVER}
+SELECT Country, count(DISTINCT Commodity) AS DistinctCommodities, count(*) AS Lines
+FROM silver GROUP BY Country"""
+
+YEARLY_SUMMARY_STATS_SQL = f"""{_SILVER},
+per_country AS (SELECT YearNum, Country, {sql_round(sql_sum('FoodValue'))} AS v FROM silver GROUP BY 1, 2)
+SELECT YearNum, count(*) AS total_countries, sum(v) AS total_imports_million_usd,
+       avg(v) AS avg_imports_million_usd, max(v) AS max_imports_million_usd, min(v) AS min_imports_million_usd
+FROM per_country GROUP BY YearNum"""
+
+REGION_TOTALS_SQL = f"""{_SILVER}
+SELECT o.Region, count(DISTINCT s.Country) AS Countries, count(*) AS Lines,
+       {sql_round(sql_sum('s.FoodValue'))} AS TotalValue_MillionUSD
+FROM silver s LEFT JOIN origin_countries o ON s.Country = o.Country
+GROUP BY o.Region"""
+
+UNKNOWN_ORIGIN_LABELS_SQL = f"""{_SILVER}
+SELECT Country, count(*) AS Lines, {sql_round(sql_sum('FoodValue'))} AS Value
+FROM silver WHERE Country NOT IN (SELECT Country FROM origin_countries)
+GROUP BY Country"""
+
+COUNTRY_CUMULATIVE_TOTAL_SQL = f"""{_SILVER},
+sums AS (SELECT Country, YearNum, {sql_sum('FoodValue')} AS s FROM silver GROUP BY 1, 2)
+SELECT Country, YearNum, {sql_round('s')} AS YearlyValue_MillionUSD,
+       {sql_round('sum(s) OVER (PARTITION BY Country ORDER BY YearNum ROWS UNBOUNDED PRECEDING)')}
+         AS CumulativeValue_MillionUSD
+FROM sums"""
+
+COUNTRY_ACTIVE_YEARS_SQL = f"""{_SILVER}
+SELECT Country, min(YearNum) AS FirstYear, max(YearNum) AS LastYear,
+       CAST(count(DISTINCT YearNum) AS INTEGER) AS YearsActive
+FROM silver GROUP BY Country"""
+
+DELIVERY_LAG_PROFILE_SQL = f"""{_SILVER}
+SELECT YearNum, CAST(year(timezone('UTC', DeliveredAt)) - YearNum AS INTEGER) AS LagYears,
+       count(*) AS Lines, {sql_round(sql_sum('FoodValue'))} AS Value
+FROM silver GROUP BY 1, 2"""
+
+TOTAL_BY_COUNTRY_FOR_UNIT_SQL = f"""WITH {feed_ctes(unit='1,000 mt')}
+SELECT Country, {sql_round(sql_sum('FoodValue'))} AS Total FROM silver GROUP BY Country"""
+
+COUNTRY_SUMMARY_STATS_SQL = f"""{_MART}
+SELECT count(*) AS total_countries, sum(TotalValue_MillionUSD) AS total_imports_million_usd,
+       avg(TotalValue_MillionUSD) AS avg_imports_million_usd, max(TotalValue_MillionUSD) AS max_imports_million_usd,
+       min(TotalValue_MillionUSD) AS min_imports_million_usd
+FROM country_mart"""
+
+TOP_FIVE_COUNTRIES_SQL = f"""{_MART}
+SELECT * FROM country_mart ORDER BY TotalValue_MillionUSD DESC, Country LIMIT 5"""
+
+TOP_FIVE_ORIGIN_REPORT_SQL = f"""{_MART}
+SELECT Country, TRY_CAST(TotalValue_MillionUSD AS DECIMAL(15,2)) AS Millones_USD
+FROM country_mart WHERE Country NOT LIKE '%WORLD%'
+ORDER BY TotalValue_MillionUSD DESC, Country LIMIT 5"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.operators import sketches
-from lakemart.plans.tables import silver
+from lakemart.plans.tables import feed_ctes, silver
 
 
 def approx_distinct_commodities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,3 +31,10 @@ def frequent_commodities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_silver_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A one-percent Bernoulli sample of silver lines."""
     return sketches.bernoulli_sample(silver(spark, tables_dir), 0.01)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+EXACT_MEDIAN_SQL = f"""WITH {feed_ctes()}
+SELECT Category, median(FoodValue) AS Median, count(*) AS Lines
+FROM silver WHERE NOT isinf(FoodValue) GROUP BY Category"""
