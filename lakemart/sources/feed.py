@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from lakemart.operators.clean import FEED_COLUMNS, land
-from lakemart.sources.files import read_csv, write_csv
+from lakemart.sources.files import TIMESTAMP_FORMAT, read_csv, write_csv
 
 FEED_SCHEMA = StructType(
     [StructField("RecordId", LongType())]
@@ -36,13 +36,40 @@ FILES_SCHEMA = StructType(
 
 
 def feed_frame(source: DataFrame) -> DataFrame:
-    """The feed's columns in their standard order and types."""
-    return source.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields])
+    """The feed's columns in their standard order and types, matched by name.
+
+    A column the source does not have (a file whose header misnames it) comes
+    out null; text that does not parse as the column's type becomes null.
+    """
+    present = set(source.columns)
+    cols = []
+    for f in FEED_SCHEMA.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif source.schema[f.name].dataType == f.dataType:
+            cols.append(F.col(f.name))
+        else:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+    return source.select(*cols)
 
 
 def read_feed_csv(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
-    """Read delivered feed CSV files that share the standard header."""
-    return read_csv(spark, path, schema=FEED_SCHEMA, encoding=encoding)
+    """Read delivered feed CSV files that share one header, mapping columns by header name.
+
+    Every value is read as text; nothing is inferred, so '2019.0' and '007'
+    stay as written.  Files with different column orders need
+    ``read_delivered_files``.
+    """
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("encoding", encoding)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .csv(path)
+    )
+    return feed_frame(raw)
 
 
 @dataclass
