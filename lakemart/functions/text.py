@@ -16,12 +16,27 @@ MICROS_PER_DAY = 86_400_000_000
 def land_text(column: Column | str) -> Column:
     """Strip characters at or below U+0020 from both ends; blank text becomes null."""
     trimmed = F.btrim(F.col(column) if isinstance(column, str) else column, F.lit(LANDING_TRIM_CHARS))
-    return F.when(trimmed != F.lit(""), trimmed)
+    return F.nullif(trimmed, F.lit(""))
+
+
+ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
+ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def upper_text(column: Column | str) -> Column:
+    """Upper-case text ('ß' gives 'SS').
+
+    Full Unicode case mapping is costly per row, and labels are mostly ASCII,
+    where it is a plain a-z to A-Z mapping; text with one byte per character
+    takes that path, everything else goes through ``upper``.
+    """
+    c = F.col(column) if isinstance(column, str) else column
+    return F.when(F.length(c) == F.octet_length(c), F.translate(c, ASCII_LOWER, ASCII_UPPER)).otherwise(F.upper(c))
 
 
 def normalize_key(column: Column | str) -> Column:
     """Upper-case, then strip U+0020 only, so spellings of one label group together."""
-    return F.trim(F.upper(F.col(column) if isinstance(column, str) else column))
+    return F.trim(upper_text(column))
 
 
 def trim_text(column: Column | str) -> Column:

@@ -59,6 +59,24 @@ def land(df: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- row selection
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows where ``condition`` holds, computing each column of ``df`` once.
+
+    A ``where`` over derived columns is pushed below their projection with the
+    derivations copied into the predicate, so parsing would run twice per row
+    and, below an exchange, in the scan task.  Exploding a marker array of zero
+    or one element selects the same rows with no filter for the optimizer to
+    move: the columns are computed once, where they are defined, and columns
+    nobody reads are still pruned from the scan.
+    """
+    cols = df.columns
+    marker = F.explode(F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    return df.select("*", marker.alias("_keep")).select(*cols)
+
+
 # ---------------------------------------------------------------- single rules
 
 
@@ -142,13 +160,22 @@ def clean(
 ) -> DataFrame:
     """Silver rows from landed (bronze) rows: typed, complete, real countries, one unit.
 
-    The unit test runs on the untouched UOM column, so it also reaches the scan as
-    a pushed filter when the input is a file source.
+    The rules are the silver rules (drop missing value, year or country, then
+    roll-up labels, then other units); as one conjunction their order does not
+    change the result.  Each field is parsed once (see ``keep_where``).
     """
     out = typed(df)
-    out = drop_missing(out, ["FoodValue", "YearNum", "Country"])
-    out = exclude_values(out, "Country", rollup_labels)
-    return keep_equal(out, "UOM", unit)
+    value = F.col("FoodValue")
+    kept = (
+        (F.col("UOM") == F.lit(unit))
+        & F.col("Country").isNotNull()
+        & ~F.col("Country").isin(list(rollup_labels))
+        & F.col("YearNum").isNotNull()
+        & value.isNotNull()
+    )
+    if isinstance(_type_of(out, "FoodValue"), (DoubleType, FloatType)):
+        kept = kept & ~F.isnan(value)
+    return keep_where(out, kept)
 
 
 def clean_raw(
@@ -198,7 +225,7 @@ def annotate(
 
 def silver_of_annotated(annotated: DataFrame) -> DataFrame:
     """The silver rows of an annotated frame, with silver's columns and types."""
-    return annotated.where(F.col("Reason").isNull()).select(
+    return keep_where(annotated, F.col("Reason").isNull()).select(
         "RecordId",
         F.col("CommodityKey").alias("Commodity"),
         F.col("CountryKey").alias("Country"),

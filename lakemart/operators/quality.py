@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.clean import KEPT
+from lakemart.operators.clean import KEPT, keep_where
 
 # Columns every delivered file must name in its header, in reporting order.
 REQUIRED_HEADER_COLUMNS = ("RecordId", "Commodity", "Country", "Category", "UOM", "YearNum", "FoodValue")
@@ -15,7 +15,7 @@ REQUIRED_HEADER_COLUMNS = ("RecordId", "Commodity", "Country", "Category", "UOM"
 
 def rejected_rows(annotated: DataFrame) -> DataFrame:
     """Every row silver drops, with its landed text and the first rule it failed."""
-    return annotated.where(F.col("Reason").isNotNull()).select(
+    return keep_where(annotated, F.col("Reason").isNotNull()).select(
         "RecordId", "SourceFile", "Country", "UOM", "YearNum", "FoodValue", "Reason"
     )
 
@@ -78,7 +78,7 @@ def category_variants(feed: DataFrame) -> DataFrame:
 def country_label_variants(annotated: DataFrame) -> DataFrame:
     """Per silver Country, the distinct landed spellings that produced it and its line count."""
     return (
-        annotated.where(F.col("Reason").isNull())
+        keep_where(annotated, F.col("Reason").isNull())
         .groupBy(F.col("CountryKey").alias("Country"))
         .agg(F.sort_array(F.collect_set("Country")).alias("Spellings"), F.count(F.lit(1)).alias("Lines"))
     )

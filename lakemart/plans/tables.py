@@ -24,9 +24,21 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cores when the scan yields fewer tasks than there are cores.
+
+    A feed stored as one large Parquet row group is read by a single task, and
+    landing and parsing are CPU-heavy; a round-robin exchange of the raw rows
+    lets every core parse.  A scan of many files or row groups already has more
+    tasks than cores and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The import feed as delivered, in the standard column order."""
-    return feed_frame(table(spark, tables_dir, "import_feed"))
+    return feed_frame(spread(table(spark, tables_dir, "import_feed")))
 
 
 def landed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
