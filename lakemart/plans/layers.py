@@ -33,7 +33,7 @@ def run_spec(spark: SparkSession, name: str) -> PipelineSpec:
 
 
 def _silver_from_feed(spark: SparkSession, tables_dir: str, spec: PipelineSpec) -> DataFrame:
-    return jobs.build_silver(spark, spec, source=raw_feed(spark, tables_dir))
+    return jobs.build_silver(spark, spec, source=raw_feed(spark, tables_dir, for_parsing=True))
 
 
 def _gold(spark: SparkSession, tables_dir: str, spec: PipelineSpec) -> DataFrame:
@@ -49,13 +49,13 @@ def _seed_documents(spark: SparkSession, tables_dir: str, spec: PipelineSpec) ->
 def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the import feed as a bronze CSV copy and return it read back."""
     spec = run_spec(spark, "bronze")
-    return jobs.ingest_bronze(spark, spec, raw_feed(spark, tables_dir)).bronze
+    return jobs.ingest_bronze(spark, spec, raw_feed(spark, tables_dir, for_parsing=True)).bronze
 
 
 def build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the feed to bronze, then type and clean bronze into silver Parquet."""
     spec = run_spec(spark, "silver")
-    jobs.ingest_bronze(spark, spec, raw_feed(spark, tables_dir))
+    jobs.ingest_bronze(spark, spec, raw_feed(spark, tables_dir, for_parsing=True))
     return jobs.build_silver(spark, spec)
 
 
@@ -117,7 +117,7 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole refresh, landing to publication, and return the published report."""
     spec = run_spec(spark, "refresh")
     _seed_documents(spark, tables_dir, spec)
-    return jobs.refresh(spark, spec, raw_feed(spark, tables_dir)).report
+    return jobs.refresh(spark, spec, raw_feed(spark, tables_dir, for_parsing=True)).report
 
 
 def unpublish_country_table(spark: SparkSession, tables_dir: str) -> DataFrame:

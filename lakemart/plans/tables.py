@@ -36,14 +36,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The import feed as delivered, in the standard column order."""
-    return feed_frame(spread(table(spark, tables_dir, "import_feed")))
+def raw_feed(spark: SparkSession, tables_dir: str, for_parsing: bool = False) -> DataFrame:
+    """The import feed as delivered, in the standard column order.
+
+    ``for_parsing`` spreads a scan with too few tasks over the cores, for jobs
+    whose next step is the CPU-heavy landing and parsing.
+    """
+    feed = table(spark, tables_dir, "import_feed")
+    return feed_frame(spread(feed) if for_parsing else feed)
 
 
 def landed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed after landing: the bronze rows."""
-    return land(raw_feed(spark, tables_dir))
+    return land(raw_feed(spark, tables_dir, for_parsing=True))
 
 
 def annotated_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +58,7 @@ def annotated_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The silver rows of the feed."""
-    return clean_raw(raw_feed(spark, tables_dir))
+    return clean_raw(raw_feed(spark, tables_dir, for_parsing=True))
 
 
 def country_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
