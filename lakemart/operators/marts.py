@@ -147,11 +147,21 @@ def country_share_of_total(silver: DataFrame) -> DataFrame:
 
 
 def year_country_rollup(silver: DataFrame) -> DataFrame:
-    """Value and line count per (year, country), per year, and overall, in one result."""
-    return silver.rollup("YearNum", "Country").agg(
-        F.count(F.lit(1)).alias("Lines"),
-        round_measure(exact_sum("FoodValue")).alias("Value"),
-    ).select("YearNum", "Country", "Lines", "Value")
+    """Value and line count per (year, country), per year, and overall, in one result.
+
+    The (year, country) and (year) levels are grouping sets of one aggregation;
+    the overall row is added up from the per-year rows, so it exists (with a
+    null value) even when silver is empty, and costs no second scan.
+    """
+    levels = silver.groupingSets([["YearNum", "Country"], ["YearNum"]], "YearNum", "Country").agg(
+        F.count(F.lit(1)).alias("Lines"), *sum_parts("FoodValue", "_v")
+    )
+    overall = levels.where(F.col("Country").isNull()).agg(
+        F.coalesce(F.sum("Lines"), F.lit(0)).alias("Lines"), *merge_parts("_v")
+    ).select(F.lit(None).cast("int").alias("YearNum"), F.lit(None).cast("string").alias("Country"), "*")
+    return levels.unionByName(overall).select(
+        "YearNum", "Country", F.col("Lines").cast("bigint"), round_measure(parts_sum("_v")).alias("Value")
+    )
 
 
 def commodity_totals(silver: DataFrame) -> DataFrame:
