@@ -219,17 +219,15 @@ def country_cumulative_total(silver: DataFrame) -> DataFrame:
 def country_year_growth(silver: DataFrame) -> DataFrame:
     """Each country's yearly value, the value of the calendar year before, and the growth in percent.
 
-    The previous year is found by key (YearNum - 1), not by position, so a gap in
-    a country's years gives null rather than the last present year.
+    The previous year is matched by key (YearNum - 1), not by position: ``lag``
+    over the country's aggregated years is used only when it is that year, so a
+    gap gives null.  The window sorts one row per country and year.
     """
     sums = _country_year_sums(silver)
-    prev = sums.select(
-        F.col("Country").alias("_c"),
-        (F.col("YearNum") + 1).alias("_y"),
-        F.col("_sum").alias("_prev"),
-    )
-    joined = sums.join(prev, (sums["Country"] == prev["_c"]) & (sums["YearNum"] == prev["_y"]), "left")
-    return joined.select(
+    w = Window.partitionBy("Country").orderBy("YearNum")
+    prev = F.when(F.lag("YearNum").over(w) == F.col("YearNum") - 1, F.lag("_sum").over(w))
+    with_prev = sums.select("Country", "YearNum", "_sum", prev.alias("_prev"))
+    return with_prev.select(
         "Country",
         "YearNum",
         round_measure("_sum").alias("YearlyValue_MillionUSD"),

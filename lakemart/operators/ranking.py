@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakemart.functions.numeric import to_decimal
-from lakemart.operators.clean import exclude_like
+from lakemart.operators.clean import keep_where
 
 
 def sort_by_measure(df: DataFrame, measure: str, tie_keys: Sequence[str] = ()) -> DataFrame:
@@ -51,8 +51,18 @@ def top_k_report(
     label_alias: str | None = None,
     value_alias: str = "Millones_USD",
 ) -> DataFrame:
-    """Drop labels matching ``exclude``, take the top k by the double, then show it as decimal(15,2)."""
-    kept = exclude_like(df, label, exclude) if exclude else df
+    """Drop labels matching ``exclude``, take the top k by the double, then show it as decimal(15,2).
+
+    The exclusion is applied to the rows given (a mart, one row per label).  As
+    a plain filter on a grouping key Catalyst would move it below the
+    aggregation and re-derive the label for every feed line; ``keep_where``
+    keeps it on the aggregated rows.
+    """
+    if exclude:
+        label_col = F.col(label)
+        kept = keep_where(df, label_col.isNull() | ~label_col.like(exclude))
+    else:
+        kept = df
     top = top_k(kept, measure, k, [label])
     return top.select(
         F.col(label).alias(label_alias or label),
