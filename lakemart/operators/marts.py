@@ -175,21 +175,23 @@ def commodity_totals(silver: DataFrame) -> DataFrame:
 def country_commodity_counts(silver: DataFrame) -> DataFrame:
     """Exact number of distinct non-null commodities and the line count per country.
 
-    Spark plans the distinct count as two aggregations (country, commodity) then
-    country, each partially aggregated before its shuffle.
+    Two plain aggregations, (country, commodity) then country, each partially
+    aggregated before its shuffle; no row is duplicated for a distinct count.
     """
-    return silver.groupBy("Country").agg(
-        F.countDistinct("Commodity").alias("DistinctCommodities"),
-        F.count(F.lit(1)).alias("Lines"),
+    per_pair = silver.groupBy("Country", "Commodity").agg(F.count(F.lit(1)).alias("_n"))
+    return per_pair.groupBy("Country").agg(
+        F.count("Commodity").alias("DistinctCommodities"),
+        F.sum("_n").cast("bigint").alias("Lines"),
     )
 
 
 def country_active_years(silver: DataFrame) -> DataFrame:
     """First and last year and number of distinct years of each country's rows."""
-    return silver.groupBy("Country").agg(
+    per_year = silver.groupBy("Country", "YearNum").agg(F.count(F.lit(1)).alias("_n"))
+    return per_year.groupBy("Country").agg(
         F.min("YearNum").alias("FirstYear"),
         F.max("YearNum").alias("LastYear"),
-        F.countDistinct("YearNum").cast("int").alias("YearsActive"),
+        F.count("YearNum").cast("int").alias("YearsActive"),
     )
 
 

@@ -30,13 +30,17 @@ def rejection_counts(annotated: DataFrame) -> DataFrame:
 def file_quality(annotated: DataFrame, files: DataFrame) -> DataFrame:
     """Per delivered file: lines, kept lines, rejected lines and distinct records.
 
-    Lines are reduced to one row per file before the join, and files without
-    lines keep zeros through the outer side of the join.
+    Lines are reduced to one row per (file, record), then per file, before the
+    join; files without lines keep zeros through the outer side of the join.
     """
-    per_file = annotated.groupBy(F.col("SourceFile").alias("_file")).agg(
+    per_record = annotated.groupBy("SourceFile", "RecordId").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.count(F.when(F.col("Reason").isNull(), F.lit(1))).alias("_kept"),
-        F.countDistinct("RecordId").alias("_records"),
+    )
+    per_file = per_record.groupBy(F.col("SourceFile").alias("_file")).agg(
+        F.sum("_lines").alias("_lines"),
+        F.sum("_kept").alias("_kept"),
+        F.count("RecordId").alias("_records"),
     )
     joined = files.select("SourceFile", "DeliveredAt").join(
         per_file, F.col("SourceFile") == F.col("_file"), "left"
@@ -53,10 +57,15 @@ def file_quality(annotated: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_lines(feed: DataFrame) -> DataFrame:
-    """Groups of lines equal in every column (nulls equal) that arrived more than once."""
+def duplicate_lines(feed: DataFrame, key: Sequence[str] = ("RecordId", "SourceFile")) -> DataFrame:
+    """Groups of lines equal in every column (nulls equal) that arrived more than once.
+
+    Within one file a record names one line, repeated identically, so grouping
+    by (RecordId, SourceFile) groups exactly the equal lines while shuffling
+    two columns instead of whole lines.
+    """
     return (
-        feed.groupBy(*feed.columns)
+        feed.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("Copies"))
         .where(F.col("Copies") > 1)
         .select("RecordId", "SourceFile", "Copies")
