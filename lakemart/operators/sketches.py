@@ -49,37 +49,43 @@ def approx_quantiles(
 def exact_median(df: DataFrame, group: str, value: str, accuracy: int = 10_000) -> DataFrame:
     """Exact median of the finite values per group (mean of the two middle values for even counts).
 
-    1. Per group: n, and values ``lo`` and ``hi`` at ranks well below and above
-       the middle from a quantile sketch whose rank error is at most n/accuracy,
-       so the middle ranks are certain to lie in [lo, hi].
-    2. Per group: how many values are below ``lo``.
-    3. Only the values in [lo, hi] (about 4n/accuracy per group, plus ties) are
-       ranked with a window, and the two middle ranks are picked out.
+    Two passes, never collecting a group's values:
+
+    1. Per group: n, and values ``lo`` and ``hi`` at ranks 2n/accuracy below and
+       above the middle from a quantile sketch whose rank error is at most
+       n/accuracy, so the middle ranks certainly lie in [lo, hi].
+    2. One aggregation gives, per group, the count of values below ``lo`` and
+       each distinct value in [lo, hi] with its multiplicity (about 4n/accuracy
+       values per group at most).  A running count over those distinct values
+       finds the values at the middle ranks.
     """
-    g = F.col(group)
-    vals = df.where(_finite(value)).select(g.alias("_g"), F.col(value).alias("_v"))
+    vals = df.where(_finite(value)).select(F.col(group).alias("_g"), F.col(value).alias("_v"))
     eps = 2.0 / accuracy
     bounds = vals.groupBy("_g").agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
-    ).select("_g", "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    tagged = vals.join(bounds, vals["_g"].eqNullSafe(bounds["_g"])).drop(bounds["_g"])
-    below = tagged.groupBy("_g").agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"))
-    inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    inside = inside.join(below, inside["_g"].eqNullSafe(below["_g"])).drop(below["_g"])
-    w = Window.partitionBy("_g").orderBy("_v")
-    ranked = inside.select(
+    ).select(F.col("_g").alias("_bg"), "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    marked = vals.join(bounds, vals["_g"].eqNullSafe(bounds["_bg"])).select(
         "_g",
         "_n",
-        "_v",
-        (F.row_number().over(w) + F.col("_below")).alias("_rank"),
+        F.when(F.col("_v") < F.col("_lo"), -1).when(F.col("_v") > F.col("_hi"), 1).otherwise(0).alias("_side"),
+        F.when((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")), F.col("_v")).alias("_x"),
     )
+    counts = marked.groupBy("_g", "_n", "_side", "_x").agg(F.count(F.lit(1)).alias("_c"))
+    per_group = Window.partitionBy("_g")
+    below = F.sum(F.when(F.col("_side") == -1, F.col("_c")).otherwise(0)).over(per_group)
+    running = F.sum(F.when(F.col("_side") == 0, F.col("_c")).otherwise(0)).over(
+        per_group.orderBy(F.col("_side"), F.col("_x")).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    ranked = counts.select("_g", "_n", "_side", "_x", (below + running).alias("_upto"))
+    inside = ranked.where(F.col("_side") == 0)
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.ceil((F.col("_n") + 1) / 2)
-    middle = ranked.where((F.col("_rank") == k1) | (F.col("_rank") == k2))
-    return middle.groupBy("_g").agg(F.avg("_v").alias("Median"), F.first("_n").alias("Lines")).select(
-        F.col("_g").alias(group), "Median", "Lines"
-    )
+    return inside.groupBy("_g").agg(
+        F.min(F.when(F.col("_upto") >= k1, F.col("_x"))).alias("_m1"),
+        F.min(F.when(F.col("_upto") >= k2, F.col("_x"))).alias("_m2"),
+        F.first("_n").alias("Lines"),
+    ).select(F.col("_g").alias(group), ((F.col("_m1") + F.col("_m2")) / 2).alias("Median"), "Lines")
 
 
 def _misra_gries(capacity: int, column: str):
