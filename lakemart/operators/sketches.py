@@ -38,9 +38,12 @@ def approx_quantiles(
     value: str,
     quantiles=(0.5, 0.9, 0.99),
     names=("P50", "P90", "P99"),
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
 ) -> DataFrame:
-    """Approximate quantiles of the finite values per group (rank error at most n/accuracy)."""
+    """Approximate quantiles of the finite values per group (rank error at most n/accuracy).
+
+    The default keeps the rank error ten times inside one percent of the group.
+    """
     q = F.percentile_approx(value, list(quantiles), accuracy)
     out = df.where(_finite(value)).groupBy(group).agg(q.alias("_q"), F.count(F.lit(1)).alias("Lines"))
     return out.select(group, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], "Lines")
