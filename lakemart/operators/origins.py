@@ -1,4 +1,4 @@
-"""Reports that match silver labels against the reference list of origin countries.
+"""Reports that match silver labels against the list of known origin countries.
 
 Silver is first reduced to one row per label, so the join with the list is
 between two small frames and never shuffles silver itself.
@@ -30,7 +30,7 @@ def region_totals(silver: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def unknown_origin_labels(silver: DataFrame, origins: DataFrame) -> DataFrame:
-    """Silver labels equal to no reference country, with their lines and rounded value."""
+    """Silver labels equal to no listed origin country, with their lines and rounded value."""
     ref = origins.select(F.col("Country").alias("_ref"))
     labels = _per_label(silver)
     unknown = labels.join(ref, labels["Country"] == ref["_ref"], "left_anti")

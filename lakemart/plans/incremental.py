@@ -14,7 +14,6 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakemart.operators.clean import clean, land
 from lakemart.operators.records import latest_versions

@@ -151,7 +151,7 @@ def partitioned_silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_rows.select(*silver.columns)
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same results in DuckDB SQL, for tests
 
 BRONZE_ROWS_SQL = LANDED_FEED_SQL
 SILVER_ROWS_SQL = _SILVER_ROWS_SQL

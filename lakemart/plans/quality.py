@@ -59,7 +59,7 @@ def validate_feed_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same results in DuckDB SQL, for tests
 
 QUARANTINED_ROWS_SQL = f"""WITH {feed_ctes()}
 SELECT RecordId, SourceFile, Country, UOM, YearNum, FoodValue, Reason FROM annotated WHERE Reason IS NOT NULL"""

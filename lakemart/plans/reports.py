@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.functions.documents import to_documents
-from lakemart.operators import breakdowns, marts, reference
+from lakemart.operators import breakdowns, marts, origins
 from lakemart.operators.ranking import preview, top_k, top_k_report
-from lakemart.plans.tables import COUNTRY_MART_CTE, country_mart, feed_ctes, landed_feed, silver, sql_avg, sql_round, sql_sum, table
+from lakemart.plans.tables import COUNTRY_MART_CTE, country_mart, feed_ctes, landed_feed, silver, sql_round, sql_sum, table
 
 
 def top_countries_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,13 +61,13 @@ def yearly_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Value per trade region, matching silver labels to the reference country list."""
-    return reference.region_totals(silver(spark, tables_dir), table(spark, tables_dir, "origin_countries"))
+    """Value per trade region, matching silver labels to the list of origin countries."""
+    return origins.region_totals(silver(spark, tables_dir), table(spark, tables_dir, "origin_countries"))
 
 
 def unknown_origin_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver labels missing from the reference country list."""
-    return reference.unknown_origin_labels(silver(spark, tables_dir), table(spark, tables_dir, "origin_countries"))
+    """Silver labels missing from the list of origin countries."""
+    return origins.unknown_origin_labels(silver(spark, tables_dir), table(spark, tables_dir, "origin_countries"))
 
 
 def country_cumulative_total(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def country_documents_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_documents(country_mart(spark, tables_dir))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same results in DuckDB SQL, for tests
 
 _SILVER = f"WITH {feed_ctes()}"
 _MART = f"WITH {feed_ctes()}, {COUNTRY_MART_CTE}"

@@ -33,7 +33,7 @@ def sample_silver_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.bernoulli_sample(silver(spark, tables_dir), 0.01)
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ the same results in DuckDB SQL, for tests
 
 EXACT_MEDIAN_SQL = f"""WITH {feed_ctes()}
 SELECT Category, median(FoodValue) AS Median, count(*) AS Lines

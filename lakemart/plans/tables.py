@@ -66,7 +66,7 @@ def country_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregate(silver(spark, tables_dir), ["Country"], "FoodValue", "sum", "TotalValue_MillionUSD")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same rows in DuckDB SQL, for tests
 #
 # The same rows stated in DuckDB SQL, for tests that compare each query with an
 # independent engine.  DuckDB upper-cases 'ß' to 'ẞ' where Spark gives 'SS', and

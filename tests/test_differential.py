@@ -1,4 +1,4 @@
-"""Every query with reference SQL, compared with DuckDB over the same tables."""
+"""Every query that has DuckDB SQL stating its result, compared with DuckDB over the same tables."""
 
 from __future__ import annotations
 
