@@ -95,40 +95,39 @@ def _misra_gries(capacity: int, column: str):
     """Per-partition Misra-Gries summary: exact counts reduced to at most ``capacity`` counters.
 
     Subtracting the (capacity+1)-th largest count keeps at most ``capacity``
-    items and under-counts each by at most partition_rows/(capacity+1).  The
+    items and under-counts each by at most partition_rows/(capacity+1).  Counts
+    are merged batch by batch with vectorised pandas operations.  The
     partition's row count is emitted on a separate row so the total needs no
     second pass.
     """
 
     def summarise(batches):
-        counts: dict = {}
+        counts = pd.Series(dtype="int64")
         rows = 0
         for batch in batches:
-            s = batch[column]
-            rows += len(s)
-            vc = s.dropna().value_counts()
-            for item, n in vc.items():
-                counts[item] = counts.get(item, 0) + int(n)
+            values = batch[column]
+            rows += len(values)
+            counts = counts.add(values.value_counts(), fill_value=0)
             if len(counts) > 4 * (capacity + 1):
                 counts = _reduce(counts, capacity)
-        counts = _reduce(counts, capacity)
-        out = pd.DataFrame(
+        counts = _reduce(counts, capacity).astype("int64")
+        yield pd.DataFrame(
             {
-                "item": list(counts.keys()) + [None],
-                "n": list(counts.values()) + [rows],
+                "item": list(counts.index) + [None],
+                "n": list(counts.values) + [rows],
                 "is_total": [False] * len(counts) + [True],
             }
         )
-        yield out
 
     return summarise
 
 
-def _reduce(counts: dict, capacity: int) -> dict:
+def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
     if len(counts) <= capacity:
         return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {k: v - cut for k, v in counts.items() if v > cut}
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
 
 
 SUMMARY_SCHEMA = StructType(
