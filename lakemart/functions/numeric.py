@@ -26,11 +26,12 @@ def to_decimal(column: Column | str, precision: int = 15, scale: int = 2) -> Col
 # (through its shortest text, so 7.114 is exactly 7.114) and decimals add
 # without error.  A double sum depends on the order of addition, which varies
 # with partitioning, and a total that lands on a rounding tie (x.xx5, common
-# for amounts with three decimals) would round either way.  Values a decimal
-# cannot hold (infinite, NaN, or beyond 1e26) switch the group back to the
-# double sum, so infinities still propagate.
+# for amounts with three decimals) would round either way.  Values at or
+# beyond 1e14 in magnitude, infinities and NaN switch the group back to the
+# double sum, so infinities still propagate; below that limit a decimal(38,10)
+# sum of fewer than 1e14 rows per group cannot overflow.
 EXACT_TYPE = DecimalType(38, 10)
-EXACT_LIMIT = 1e26
+EXACT_LIMIT = 1e14
 
 
 def _col(column: Column | str) -> Column:
