@@ -55,7 +55,15 @@ def write_parquet(
     compression: str = "snappy",
     partition_by: Sequence[str] | None = None,
 ) -> None:
-    """Replace a folder with Parquet files, optionally partitioned."""
+    """Replace a folder with Parquet files, optionally partitioned.
+
+    Before a partitioned write the rows are rebalanced by the partition
+    columns, so each partition folder gets a few well-sized files instead of
+    one small file per task; adaptive execution splits a partition value that
+    holds too many rows over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
