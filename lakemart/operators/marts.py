@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lakemart.functions.numeric import exact_avg, exact_sum, merge_parts, parts_avg, parts_sum, round_measure, sum_parts
+from lakemart.functions.text import utc_year
+from lakemart.operators.clean import WRONG_UNIT, clean, keep_where
 from lakemart.operators.ranking import sort_by_keys, sort_by_measure, sort_within_period
 
 _HOW = {
@@ -100,12 +102,25 @@ def total_by_year_country_category(silver: DataFrame) -> DataFrame:
 
 def total_by_country_for_unit(landed: DataFrame, unit: str = "1,000 mt") -> DataFrame:
     """Country totals of the rows in another unit, cleaned exactly as silver is."""
-    from lakemart.operators.clean import clean
-
     kept = clean(landed, unit=unit)
     return aggregate(kept, ["Country"], "FoodValue", "sum", "Total")
 
 
+def totals_by_country_and_unit(annotated: DataFrame) -> DataFrame:
+    """Lines and rounded totals per (country, unit) of rows that pass every silver rule but the unit one.
+
+    One pass gives the figures ``total_by_country_for_unit`` gives for one unit,
+    for every unit at once.
+    """
+    usable = keep_where(
+        annotated,
+        (F.col("Reason").isNull() | (F.col("Reason") == F.lit(WRONG_UNIT))) & F.col("UOM").isNotNull(),
+    )
+    return usable.groupBy(F.col("CountryKey").alias("Country"), "UOM").agg(
+        F.count(F.lit(1)).alias("Lines"), round_measure(exact_sum("Value")).alias("Total")
+    )
+
+
 def summary_stats(df: DataFrame, measure: str = "TotalValue_MillionUSD", keys: Sequence[str] = ()) -> DataFrame:
     """Count, sum, mean, max and min of a mart's (already rounded) measure, not rounded again.
 
@@ -243,8 +258,6 @@ def country_year_growth(silver: DataFrame) -> DataFrame:
 
 def delivery_lag_profile(silver: DataFrame) -> DataFrame:
     """Lines and value per reporting year by delivery lag (UTC delivery year minus YearNum)."""
-    from lakemart.functions.text import utc_year
-
     return (
         silver.withColumn("LagYears", (utc_year("DeliveredAt") - F.col("YearNum")).cast("int"))
         .groupBy("YearNum", "LagYears")

@@ -20,6 +20,12 @@ def rejected_rows(annotated: DataFrame) -> DataFrame:
     )
 
 
+def rejections_by_file(annotated: DataFrame) -> DataFrame:
+    """Lines each delivered file lost to each silver rule, for tracing bad deliveries."""
+    rejected = keep_where(annotated, F.col("Reason").isNotNull())
+    return rejected.groupBy("SourceFile", "Reason").agg(F.count(F.lit(1)).alias("Lines"))
+
+
 def rejection_counts(annotated: DataFrame) -> DataFrame:
     """Lines per outcome: 'kept' or the first failed rule."""
     return annotated.groupBy(F.coalesce(F.col("Reason"), F.lit(KEPT)).alias("Outcome")).agg(

@@ -24,6 +24,11 @@ def rejection_counts_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rejection_counts(annotated_feed(spark, tables_dir))
 
 
+def rejections_by_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines each delivered file lost to each silver rule."""
+    return quality.rejections_by_file(annotated_feed(spark, tables_dir))
+
+
 def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: lines, kept, rejected, distinct records."""
     return quality.file_quality(annotated_feed(spark, tables_dir), table(spark, tables_dir, "feed_files"))
@@ -67,6 +72,9 @@ SELECT RecordId, SourceFile, Country, UOM, YearNum, FoodValue, Reason FROM annot
 REJECTION_COUNTS_SQL = f"""WITH {feed_ctes()}
 SELECT COALESCE(Reason, 'kept') AS Outcome, count(*) AS Lines FROM annotated GROUP BY 1"""
 
+REJECTIONS_BY_FILE_SQL = f"""WITH {feed_ctes()}
+SELECT SourceFile, Reason, count(*) AS Lines FROM annotated WHERE Reason IS NOT NULL GROUP BY 1, 2"""
+
 FILE_QUALITY_SQL = f"""WITH {feed_ctes()},
 per_file AS (
   SELECT SourceFile, count(*) AS n, count(*) FILTER (WHERE Reason IS NULL) AS k, count(DISTINCT RecordId) AS d

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakemart.functions.documents import to_documents
 from lakemart.operators import breakdowns, marts, origins
 from lakemart.operators.ranking import preview, top_k, top_k_report
-from lakemart.plans.tables import COUNTRY_MART_CTE, country_mart, feed_ctes, landed_feed, silver, sql_round, sql_sum, table
+from lakemart.plans.tables import COUNTRY_MART_CTE, annotated_feed, country_mart, feed_ctes, landed_feed, silver, sql_round, sql_sum, table
 
 
 def top_countries_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,6 +90,11 @@ def total_by_country_for_unit(spark: SparkSession, tables_dir: str, unit: str =
     return marts.total_by_country_for_unit(landed_feed(spark, tables_dir), unit)
 
 
+def country_unit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and totals per origin and unit, cleaned as silver is except for the unit."""
+    return marts.totals_by_country_and_unit(annotated_feed(spark, tables_dir))
+
+
 def silver_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """A handful of silver rows for a person checking the run."""
     return preview(silver(spark, tables_dir), n)
@@ -208,6 +213,11 @@ FROM silver GROUP BY 1, 2"""
 TOTAL_BY_COUNTRY_FOR_UNIT_SQL = f"""WITH {feed_ctes(unit='1,000 mt')}
 SELECT Country, {sql_round(sql_sum('FoodValue'))} AS Total FROM silver GROUP BY Country"""
 
+COUNTRY_UNIT_TOTALS_SQL = f"""{_SILVER}
+SELECT CountryKey AS Country, UOM, count(*) AS Lines, {sql_round(sql_sum('Value'))} AS Total
+FROM annotated WHERE (Reason IS NULL OR Reason = 'wrong_unit') AND UOM IS NOT NULL
+GROUP BY CountryKey, UOM"""
+
 COUNTRY_SUMMARY_STATS_SQL = f"""{_MART}
 SELECT count(*) AS total_countries, sum(TotalValue_MillionUSD) AS total_imports_million_usd,
        avg(TotalValue_MillionUSD) AS avg_imports_million_usd, max(TotalValue_MillionUSD) AS max_imports_million_usd,

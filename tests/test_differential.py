@@ -36,11 +36,13 @@ CASES = [
     ("active_years", reports.country_active_years, reports.COUNTRY_ACTIVE_YEARS_SQL),
     ("lag", reports.delivery_lag_profile, reports.DELIVERY_LAG_PROFILE_SQL),
     ("other_unit", reports.total_by_country_for_unit, reports.TOTAL_BY_COUNTRY_FOR_UNIT_SQL),
+    ("unit_totals", reports.country_unit_totals, reports.COUNTRY_UNIT_TOTALS_SQL),
     ("summary", reports.country_summary_stats, reports.COUNTRY_SUMMARY_STATS_SQL),
     ("top_five", reports.top_five_countries, reports.TOP_FIVE_COUNTRIES_SQL),
     ("top_five_report", reports.top_five_origin_report, reports.TOP_FIVE_ORIGIN_REPORT_SQL),
     ("quarantine", quality.quarantine_rejected_rows, quality.QUARANTINED_ROWS_SQL),
     ("rejections", quality.rejection_counts_by_rule, quality.REJECTION_COUNTS_SQL),
+    ("rejections_by_file", quality.rejections_by_file_report, quality.REJECTIONS_BY_FILE_SQL),
     ("file_quality", quality.file_quality_report, quality.FILE_QUALITY_SQL),
     ("duplicates", quality.duplicate_line_report, quality.DUPLICATE_LINES_SQL),
     ("category_variants", quality.category_variant_report, quality.CATEGORY_VARIANTS_SQL),
