@@ -13,7 +13,8 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.operators.clean import clean, land
 from lakemart.operators.records import latest_versions
@@ -44,6 +45,13 @@ class _Commits:
             raise RuntimeError(f"another run committed to {self.root} concurrently")
 
 
+def _write_batch(batch: DataFrame, path: str) -> int:
+    """Write the batch's file list and return how many files it holds, counted during the write."""
+    seen = Observation("batch_files")
+    batch.observe(seen, F.count(F.lit(1)).alias("files")).write.parquet(path)
+    return int(seen.get["files"])
+
+
 def _pending_files(files: DataFrame, done: DataFrame | None, max_files: int | None) -> DataFrame:
     """Files not yet processed, earliest delivery first (ties by name), at most ``max_files``."""
     todo = files.select("SourceFile", "DeliveredAt")
@@ -76,11 +84,10 @@ class IncrementalSilver:
         """Load the lines of up to ``max_files`` unloaded files; returns how many files were loaded."""
         run_id = uuid.uuid4().hex
         batch = _pending_files(files, self.loaded_files(), max_files).select("SourceFile")
-        batch.write.parquet(f"{self.root}/loaded/{run_id}")
-        batch = self.spark.read.parquet(f"{self.root}/loaded/{run_id}")
-        count = batch.count()
+        count = _write_batch(batch, f"{self.root}/loaded/{run_id}")
         if count == 0:
             return 0
+        batch = self.spark.read.parquet(f"{self.root}/loaded/{run_id}")
         lines = feed_frame(feed).join(batch, "SourceFile", "left_semi")
         silver = clean(land(lines), self.unit, self.rollup_labels).select(*feed_frame(feed).columns)
         silver.write.parquet(f"{self.root}/runs/{run_id}")
@@ -123,11 +130,10 @@ class RecordKeyedSilver:
         """Merge up to ``max_files`` unmerged files, in delivery order; returns how many were merged."""
         version = uuid.uuid4().hex
         batch = _pending_files(files, self.merged_files(), max_files).select("SourceFile")
-        batch.write.parquet(f"{self.root}/merged/{version}")
-        batch = self.spark.read.parquet(f"{self.root}/merged/{version}")
-        count = batch.count()
+        count = _write_batch(batch, f"{self.root}/merged/{version}")
         if count == 0:
             return 0
+        batch = self.spark.read.parquet(f"{self.root}/merged/{version}")
         incoming = land(feed_frame(feed).join(batch, "SourceFile", "left_semi").select(*feed_frame(feed).columns))
         state = self._state()
         combined = incoming if state is None else state.unionByName(incoming)
