@@ -9,8 +9,10 @@ middle ranks, and only the rows inside that bracket are ranked exactly.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -145,6 +147,8 @@ def frequent_items(df: DataFrame, column: str, support: float = 0.01, error: flo
     """
     capacity = int(math.ceil(1.0 / error))
     checkpoint_root(df.sparkSession)
+    # ship the summary function by value, so executors need not have this package installed
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _misra_gries(capacity, column), SUMMARY_SCHEMA
     ).checkpoint()
