@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -186,3 +187,32 @@ def test_silver_keeps_infinity_and_drops_nan(spark):
     kept = clean(land(raw)).collect()
     assert len(kept) == 1 and kept[0].FoodValue == float("inf")
     assert rows(total_by_country(clean(land(raw)))) == [("X", float("inf"))]
+
+
+WHEN = dt.datetime(2021, 3, 4, 5, 6, 7, 891011)
+
+
+def test_bronze_round_trip_keeps_text(spark, scratch):
+    # made-up lines with commas, quotes, backslashes, padding and a long remark
+    long_remark = "remark " * 2000
+    rows = [
+        (1, 'Beef, "prime"', "\tKOREA, SOUTH\u00a0", "Meats ", "Million $ ", " 2019.0", "1,234.5", long_remark),
+        (2, "C:\\path\\", "CÔTE D\u2019IVOIRE", None, "", "   ", "007", 'say "hi"'),
+        (3, '"quoted"', "X\ufffdY", "Fruits", "Million $", "2020", "1.23E+03", "a\\\"b"),
+    ]
+    schema = "RecordId bigint, Commodity string, Country string, Category string, UOM string, YearNum string, FoodValue string, Notes string"
+    raw = spark.createDataFrame(rows, schema).select(
+        "*", F.lit("f.csv").alias("SourceFile"), F.lit(WHEN).alias("DeliveredAt")
+    )
+    spec = PipelineSpec.under(os.path.join(scratch, "lake"))
+    landing = jobs.ingest_bronze(spark, spec, raw)
+    assert landing.lines_read == 3
+    got = {r.RecordId: r for r in landing.bronze.collect()}
+    assert got[1].Commodity == 'Beef, "prime"' and got[1].Country == "KOREA, SOUTH\u00a0"
+    assert got[1].Category == "Meats" and got[1].UOM == "Million $" and got[1].YearNum == "2019.0"
+    assert got[1].FoodValue == "1,234.5" and got[1].Notes == long_remark.strip()
+    assert got[2].Commodity == "C:\\path\\" and got[2].Country == "CÔTE D\u2019IVOIRE"
+    assert got[2].UOM is None and got[2].YearNum is None and got[2].FoodValue == "007"
+    assert got[2].Notes == 'say "hi"'
+    assert got[3].Commodity == '"quoted"' and got[3].Country == "X\ufffdY" and got[3].Notes == "a\\\"b"
+    assert all(r.DeliveredAt == WHEN for r in got.values())
