@@ -221,19 +221,3 @@ def annotate(
         .when(F.col("UOM").isNull() | (F.col("UOM") != F.lit(unit)), F.lit(WRONG_UNIT))
     )
     return out.withColumn("Reason", reason)
-
-
-def silver_of_annotated(annotated: DataFrame) -> DataFrame:
-    """The silver rows of an annotated frame, with silver's columns and types."""
-    return keep_where(annotated, F.col("Reason").isNull()).select(
-        "RecordId",
-        F.col("CommodityKey").alias("Commodity"),
-        F.col("CountryKey").alias("Country"),
-        "Category",
-        "UOM",
-        F.col("Year").alias("YearNum"),
-        F.col("Value").alias("FoodValue"),
-        "Notes",
-        "SourceFile",
-        "DeliveredAt",
-    )

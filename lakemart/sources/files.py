@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemart.sources import fs
@@ -88,8 +87,3 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence | None = None)
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back a folder written by ``write_csv`` with the schema it was written with."""
     return read_csv(spark, path, schema=schema)
-
-
-def parquet_order(df: DataFrame, *cols) -> DataFrame:
-    """Re-apply a stored order after a read, since a Parquet scan does not keep one."""
-    return df.orderBy(*[F.col(c) if isinstance(c, str) else c for c in cols])
