@@ -146,11 +146,11 @@ def project(df: DataFrame, columns: Iterable[str] | Mapping[str, str] | None = N
 
 
 def typed(df: DataFrame) -> DataFrame:
-    """Parse year and amount, normalise Country and trim Commodity, in the silver order."""
+    """Parse year and amount, normalise Country and trim Commodity (when present), in the silver order."""
     out = cast_int(df, "YearNum")
     out = cast_double(out, "FoodValue")
     out = normalize_key(out, "Country")
-    return trim_text(out, "Commodity")
+    return trim_text(out, "Commodity") if "Commodity" in df.columns else out
 
 
 def clean(
