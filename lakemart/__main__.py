@@ -36,9 +36,14 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
     run.add_argument("--out", required=True, help="folder to write the result to (replaced)")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while running")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"lakemart {args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"lakemart {args.command}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     if args.command == "refresh":
         from lakemart.plans import jobs
         from lakemart.spec import PipelineSpec
