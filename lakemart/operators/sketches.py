@@ -21,8 +21,13 @@ from pyspark.sql.window import Window
 from lakemart.sources.workspace import checkpoint_root
 
 
-def approx_distinct(df: DataFrame, group: str, column: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values of ``column`` per group (HyperLogLog++), plus exact line count."""
+def approx_distinct(df: DataFrame, group: str, column: str, rsd: float = 0.005) -> DataFrame:
+    """Estimated distinct non-null values of ``column`` per group (HyperLogLog++), plus exact line count.
+
+    At rsd 0.005 the sketch has 2^16 registers (about 50 KB per group and task):
+    the standard error is 0.4%, and two values of a small group share a
+    register (an undercount by one) with probability about n^2 / 2^17.
+    """
     return df.groupBy(group).agg(
         F.approx_count_distinct(column, rsd).cast("bigint").alias("ApproxCommodities"),
         F.count(F.lit(1)).alias("Lines"),
