@@ -88,3 +88,16 @@ def test_sample_is_a_bounded_sub_multiset(spark, small_dir):
     assert sample.exceptAll(s).count() == 0
     again = sketches.bernoulli_sample(s, 0.01, seed=5)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, sample.collect()))
+
+
+def test_frequent_commodities_on_the_feed(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from lakemart.plans import sketches as plans_sketches
+
+    s = silver(spark, small_dir)
+    n = s.count()
+    counts = {r.Commodity: r["count"] for r in s.where(F.col("Commodity").isNotNull()).groupBy("Commodity").count().collect()}
+    got = {r.Commodity: r.ApproxLines for r in plans_sketches.frequent_commodities(spark, small_dir).collect()}
+    assert all(c in got for c, k in counts.items() if k >= 0.01 * n)
+    assert all(counts[c] >= 0.009 * n and abs(got[c] - counts[c]) <= 0.001 * n for c in got)
