@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -32,20 +34,31 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> bool:
     """Create a small text file; returns False if it exists and overwrite is off.
 
-    Creating a file without overwrite is atomic on HDFS and object stores with
-    conditional writes, which is what the commit markers below rely on.
+    The text goes to a hidden file first, which is then renamed, so a file under
+    its own name is always whole, and of two writers at once one succeeds.
     """
-    p, fs = _jvm_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    target, _ = _jvm_path(spark, path)
+    hidden, fs = _jvm_path(spark, f"{target.getParent()}/.{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
     try:
-        out = fs.create(p, bool(overwrite))
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    mode = spark.sparkContext._gateway.new_array(rename, 1)
+    mode[0] = rename.OVERWRITE if overwrite else rename.NONE
+    qualified = hidden.makeQualified(fs.getUri(), fs.getWorkingDirectory())
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        qualified.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    try:
+        files.rename(qualified, target.makeQualified(fs.getUri(), fs.getWorkingDirectory()), mode)
     except Exception as exc:  # FileAlreadyExistsException surfaces as a Py4J error
+        fs.delete(hidden, False)
         if "AlreadyExists" in str(exc) or "already exists" in str(exc):
             return False
         raise
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
     return True
 
 
