@@ -11,8 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm import exact_dedup, near_dedup, packing, personal_data, quality, token_store, vector_search
+from lakemart.llm import (
+    exact_dedup,
+    line_dedup,
+    near_dedup,
+    packing,
+    personal_data,
+    pieces,
+    quality,
+    token_store,
+    vector_search,
+)
 from lakemart.llm.cluster import stored
+from lakemart.llm.token_counts import TokenTotals
 from lakemart.plans.tables import table
 from lakemart.sources.workspace import new_run_folder
 
@@ -112,3 +123,34 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             _listed(F.col("found")).alias("spans"),
         )
     )
+
+
+def documents_without_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the passages of 20 or more words that an earlier document has, line by line."""
+    return line_dedup.drop_shared_passages(table(spark, tables_dir, "documents"), least_words=20)
+
+
+def segmented_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best segmentations of every document, with a check that the best one spells the text."""
+    docs = table(spark, tables_dir, "documents").withColumn("text", F.coalesce("text", F.lit("")))
+    model = tokenizer_file("piece_bpe_32k.model")
+    segmented = pieces.segment_texts(docs, model, count=3)
+    checked = segmented.select("*", F.col("ids").alias("best_ids"))
+    return pieces.decode_texts(checked, model).select(
+        "doc_id",
+        F.col("best_ids").alias("ids"),
+        "score",
+        "alternatives",
+        F.length("text").alias("decoded_chars"),
+        F.xxhash64("text").alias("decoded_hash"),
+    )
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, characters and tokens by source and language, after all documents arrived as one batch."""
+    arrived = F.struct("source", "lang", "text")
+    docs = table(spark, tables_dir, "documents").select(arrived.alias("after"))
+    changes = docs.select(F.when(F.lit(False), F.col("after")).alias("before"), "after")
+    totals = TokenTotals(spark, new_run_folder(spark, "token-totals"))
+    totals.apply("documents", changes, {"word_bpe_49k": tokenizer_file()})
+    return totals.read()
