@@ -5,9 +5,10 @@ Forward Viterbi scores give, for every position, the best way to get there.
 They are exact estimates for an A* search from the end backwards, which so
 yields complete segmentations in the order of their scores.
 
-No piece crosses from a word into a following space, so the lattice falls into
-stretches of spaces and a word that are segmented on their own.  The best
-segmentations of a whole text change only the stretches that lose least.
+No piece crosses from a word into a following space, and many pairs of
+characters stand in no piece at all.  The lattice falls apart at such places
+into stretches that are segmented on their own, each distinct one once.  The
+best segmentations of a whole text change only the stretches that lose least.
 """
 
 from __future__ import annotations
@@ -40,18 +41,21 @@ SEGMENTED_DDL = (
 )
 
 
-class PieceLattice(dict):
-    """Keeps the best segmentation of each stretch: its score, what the second best loses, and its ids."""
+class PieceLattice:
+    """Keeps the best segmentation of up to ``capacity`` stretches: its score, what the second best loses, its ids."""
 
-    def __init__(self, model_file: str, capacity: int = 800_000):
-        super().__init__()
+    def __init__(self, model_file: str, capacity: int = 500_000):
+        self.kept: dict[str, bytes] = {}
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.pieces = {model.id_to_piece(i): (i, model.get_score(i)) for i in plain}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
             raise ValueError("this vocabulary has pieces that cross from a word into a space")
-        self.longest = max(map(len, self.pieces))
+        # every beginning of a piece; those that are pieces themselves with their score and id
+        self.beginnings: dict[str, tuple | None] = {p[:k]: None for p in self.pieces for k in range(1, len(p))}
+        self.beginnings |= {piece: (score, (i,)) for piece, (i, score) in self.pieces.items()}
+        self.joined = {piece[k : k + 2] for piece in self.pieces for k in range(len(piece) - 1)}
         self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
         self.unknown, self.capacity = model.unk_id(), capacity
         self.unknown_score = min(score for _, score in self.pieces.values()) - 10
@@ -64,14 +68,17 @@ class PieceLattice(dict):
     def _edges(self, text: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
         """By end: (start, score, ids).  A character without a piece is spelt in bytes, or unknown."""
         edges: list[list] = [[] for _ in range(len(text) + 1)]
-        get = self.pieces.get
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                if found := get(text[start:end]):
-                    edges[end].append((start, found[1], (found[0],)))
-            if not edges[end] or edges[end][-1][0] != end - 1:
-                raw = text[end - 1].encode("utf-8", "replace")
-                edges[end].append((end - 1, self.unknown_score, tuple(self.bytes.get(b, self.unknown) for b in raw)))
+        beginnings, size = self.beginnings, len(text)
+        for start in range(size):
+            for end in range(start + 1, size + 1):
+                found = beginnings.get(text[start:end], False)
+                if found:
+                    edges[end].append((start, *found))
+                elif found is False:
+                    break
+            if not edges[start + 1] or edges[start + 1][-1][0] != start:
+                raw = text[start].encode("utf-8", "replace")
+                edges[start + 1].append((start, self.unknown_score, tuple(self.bytes.get(b, self.unknown) for b in raw)))
         return edges
 
     def best(self, text: str, count: int) -> list[Segmentation]:
@@ -90,16 +97,56 @@ class PieceLattice(dict):
                 heapq.heappush(agenda, (-(forward[start] + behind + score), own + ids, start, behind + score))
         return found
 
-    def __missing__(self, stretch: str) -> bytes:
+    def _best_and_loss(self, text: str) -> bytes:
+        """The best segmentation, and how much the best one through any other edge loses against it."""
+        edges, size = self._edges(text), len(text)
+        forward, behind = [0.0] * (size + 1), [-np.inf] * size + [0.0]
+        back: list = [None] * (size + 1)
+        for end in range(1, size + 1):
+            back[end] = max(edges[end], key=lambda way: forward[way[0]] + way[1])
+            forward[end] = forward[back[end][0]] + back[end][1]
+        second, on_path = -np.inf, size
+        ids: tuple[int, ...] = ()
+        for end in range(size, 0, -1):
+            chosen = back[end] if end == on_path else None
+            for way in edges[end]:
+                rest = way[1] + behind[end]
+                behind[way[0]] = max(behind[way[0]], rest)
+                if way is not chosen:
+                    second = max(second, forward[way[0]] + rest)
+            if chosen:
+                ids, on_path = chosen[2] + ids, chosen[0]
+        return struct.pack(f"<dd{len(ids)}I", forward[size], forward[size] - second, *ids)
+
+    def _part(self, text: str) -> bytes:
+        found = self.kept.get(text)
+        if found is None:
+            found = self._best_and_loss(text)
+            if len(text) <= _LONGEST_KEPT:
+                if len(self.kept) >= self.capacity:
+                    self.kept.clear()
+                self.kept[text] = found
+        return found
+
+    def parts(self, text: str) -> list[str]:
+        """Cut a stretch where no piece holds both neighbours."""
+        cuts = [k for k in range(1, len(text)) if text[k - 1 : k + 1] not in self.joined]
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+
+    def _stretch(self, stretch: str) -> bytes:
         text = SPACE + stretch.replace(_MORE_SPACE, SPACE)
-        first, *second = self.best(text, 2)
-        loss = first[0] - second[0][0] if second else np.inf
-        kept = struct.pack(f"<dd{len(first[1])}I", first[0], loss, *first[1])
-        if len(stretch) <= _LONGEST_KEPT:
-            if len(self) >= self.capacity:
-                self.clear()
-            self[stretch] = kept
-        return kept
+        if text in self.kept:
+            return self.kept[text]
+        found = list(map(self._part, self.parts(text)))
+        if len(found) == 1:
+            return found[0]
+        scores, losses = zip(*(struct.unpack_from("<dd", f) for f in found))
+        return struct.pack("<dd", sum(scores), min(losses)) + b"".join(f[16:] for f in found)
+
+    def _others(self, stretch: str, chosen: tuple[int, ...], count: int) -> list[Segmentation]:
+        """The best segmentations of a stretch after the chosen one."""
+        ways = self.best(SPACE + stretch.replace(_MORE_SPACE, SPACE), count)
+        return [way for way in ways if way[1] != chosen][: count - 1]
 
     def encode(self, texts: pa.Array, count: int) -> list[tuple[np.ndarray, float, list]]:
         """Per text the ids and score of its best segmentation, and how the next best ones differ from it."""
@@ -108,7 +155,7 @@ class PieceLattice(dict):
         words = pc.split_pattern(pa.array(marked, pa.string()), " ")
         distinct = words.flatten().dictionary_encode()
         stretches, codes = distinct.dictionary.to_numpy(zero_copy_only=False), distinct.indices.to_numpy()
-        parts = list(map(self.__getitem__, stretches))
+        parts = list(map(self._stretch, stretches))
         lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4 - 4
         pool = np.frombuffer(b"".join(parts), np.uint32)
         starts = np.cumsum(lengths + 4) - lengths
@@ -127,8 +174,9 @@ class PieceLattice(dict):
             weakest = np.argsort(losses[own], kind="stable")[: count - 1] if b - a > count else np.arange(b - a)
             choices = [(0.0, ())]
             for k in sorted(weakest.tolist()):
-                ways = self.best(SPACE + stretches[own[k]].replace(_MORE_SPACE, SPACE), count)
-                change = [(ways[0][0] - s, ((int(ends[k] - taken[k]), int(taken[k]), i),)) for s, i in ways[1:]]
+                first, size = int(ends[k] - taken[k]), int(taken[k])
+                ways = self._others(stretches[own[k]], tuple(ids[first : first + size].tolist()), count)
+                change = [(scores[own[k]] - s, ((first, size, i),)) for s, i in ways]
                 mixed = choices + [(x + y, c + d) for x, c in choices for y, d in change]
                 choices = heapq.nsmallest(count, mixed, key=lambda way: way[0])
             out.append((ids, score, [(score - loss, changes) for loss, changes in choices[1:]]))
@@ -158,7 +206,7 @@ def _segmented(model_file: str, count: int):
     def run(batches):
         lattice = piece_lattice(model_file)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", most_bytes=8 << 20):
                 rows = lattice.encode(part.column("text"), count)
                 others = [
                     [
