@@ -112,12 +112,15 @@ def column_profile(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
         ).alias("_p")
     ).select("_p.ColumnName", "_p.Value")
     pairs = long.groupBy("ColumnName", "Value").agg(F.count(F.lit(1)).alias("_n"))
-    return pairs.groupBy("ColumnName").agg(
+    found = pairs.groupBy("ColumnName").agg(
         F.sum(F.when(F.col("Value").isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("NullCount"),
         F.sum(F.when(F.col("Value") == "", F.col("_n")).otherwise(0)).cast("bigint").alias("EmptyCount"),
         F.count("Value").cast("bigint").alias("DistinctCount"),
         F.max(F.length("Value")).cast("int").alias("MaxLength"),
     )
+    # an empty feed has its columns too
+    listed = feed.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("ColumnName"))
+    return listed.join(found, "ColumnName", "left").na.fill(0, ["NullCount", "EmptyCount", "DistinctCount"])
 
 
 def validate_headers(files: DataFrame, required: Sequence[str] = REQUIRED_HEADER_COLUMNS) -> DataFrame:

@@ -21,15 +21,15 @@ from pyspark.sql.window import Window
 from lakemart.sources.workspace import checkpoint_root
 
 
-def approx_distinct(df: DataFrame, group: str, column: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct non-null values of ``column`` per group (HyperLogLog++), plus exact line count.
+def approx_distinct(df: DataFrame, group: str, column: str, registers_log2: int = 14) -> DataFrame:
+    """Estimated distinct non-null values of ``column`` per group (HyperLogLog sketch), plus exact line count.
 
-    At rsd 0.005 the sketch has 2^16 registers (about 50 KB per group and task):
-    the standard error is 0.4%, and two values of a small group share a
-    register (an undercount by one) with probability about n^2 / 2^17.
+    2^14 registers take a few KB per group and task and give a standard error
+    of about 0.8%; small groups are counted exactly.
     """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(column, registers_log2))
     return df.groupBy(group).agg(
-        F.approx_count_distinct(column, rsd).cast("bigint").alias("ApproxCommodities"),
+        F.coalesce(estimate, F.lit(0)).cast("bigint").alias("ApproxCommodities"),
         F.count(F.lit(1)).alias("Lines"),
     )
 
@@ -164,6 +164,16 @@ def frequent_items(df: DataFrame, column: str, support: float = 0.01, error: flo
     )
 
 
+def stored_row_sample(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Keep each row of stored files independently with probability ``fraction``.
+
+    A row is drawn by a hash of its place (file name and row number), so the
+    same files and seed give the same sample however the scan is split.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1_000_000)) < F.lit(round(fraction * 1_000_000)))
+
+
 def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; same input and seed give the same sample."""
+    """Keep each row independently with probability ``fraction``; same input and partitions give the same sample."""
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)

@@ -32,11 +32,15 @@ class _Commits:
         return [n for n in fs.list_names(self.spark, f"{self.root}/commits") if n.isdigit()]
 
     def all(self) -> list[dict]:
-        return [json.loads(fs.read_text(self.spark, f"{self.root}/commits/{n}")) for n in self._names()]
+        """Every finished commit; a marker without content never became one."""
+        texts = [fs.read_text(self.spark, f"{self.root}/commits/{n}") for n in self._names()]
+        return [json.loads(text) for text in texts if text]
 
     def last(self) -> dict | None:
-        names = self._names()
-        return json.loads(fs.read_text(self.spark, f"{self.root}/commits/{names[-1]}")) if names else None
+        for name in reversed(self._names()):
+            if text := fs.read_text(self.spark, f"{self.root}/commits/{name}"):
+                return json.loads(text)
+        return None
 
     def add(self, entry: dict) -> None:
         names = self._names()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.operators import quality
-from lakemart.plans.tables import annotated_feed, feed_ctes, raw_feed, table
+from lakemart.plans.tables import annotated_feed, feed_ctes, raw_feed, silver, table
 from lakemart.sources.files import read_parquet, write_parquet
 from lakemart.sources.workspace import new_run_folder
 
@@ -13,8 +13,9 @@ PROFILED_COLUMNS = ("Commodity", "Country", "Category", "UOM", "YearNum", "FoodV
 
 
 def quarantine_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store every feed line silver drops, with its first failed rule, and return the quarantine."""
+    """Store silver and, beside it, every feed line it drops with its first failed rule; return the quarantine."""
     folder = new_run_folder(spark, "quarantine")
+    write_parquet(silver(spark, tables_dir), f"{folder}/silver/food_imports")
     write_parquet(quality.rejected_rows(annotated_feed(spark, tables_dir)), f"{folder}/silver/food_imports_quarantine")
     return read_parquet(spark, f"{folder}/silver/food_imports_quarantine")
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.functions.documents import to_documents
 from lakemart.operators import breakdowns, marts, origins
+from lakemart.operators.clean import clean_raw
 from lakemart.operators.ranking import preview, top_k, top_k_report
-from lakemart.plans.tables import COUNTRY_MART_CTE, annotated_feed, country_mart, feed_ctes, landed_feed, silver, sql_round, sql_sum, table
+from lakemart.plans.tables import COUNTRY_MART_CTE, annotated_feed, country_mart, feed_ctes, landed_feed, raw_feed, silver, sql_round, sql_sum, table
 
 
 def top_countries_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def country_unit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """A handful of silver rows for a person checking the run."""
-    return preview(silver(spark, tables_dir), n)
+    return preview(clean_raw(raw_feed(spark, tables_dir)), n)
 
 
 def country_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

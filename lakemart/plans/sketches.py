@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.operators import sketches
-from lakemart.plans.tables import feed_ctes, silver
+from lakemart.operators.clean import clean_raw
+from lakemart.plans.tables import feed_ctes, silver, table
+from lakemart.sources.feed import feed_frame
 
 
 def approx_distinct_commodities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,8 +31,9 @@ def frequent_commodities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_silver_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A one-percent Bernoulli sample of silver lines."""
-    return sketches.bernoulli_sample(silver(spark, tables_dir), 0.01)
+    """A one-percent Bernoulli sample of silver lines; the same lines on any number of cores."""
+    lines = sketches.stored_row_sample(table(spark, tables_dir, "import_feed"), 0.01)
+    return clean_raw(feed_frame(lines))
 
 
 # ------------------------------------------------------------------ the same results in DuckDB SQL, for tests

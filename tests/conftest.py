@@ -9,14 +9,11 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-FEED_TABLES = ("import_feed", "feed_files", "origin_countries", "published_docs")
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -61,13 +58,6 @@ def odd_dir() -> str:
     return path
 
 
-def duck_for(tables_dir: str, names=FEED_TABLES):
-    con = duckdb.connect()
-    for t in names:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
-    return con
-
-
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="lakemart-test-")

@@ -7,6 +7,17 @@ import decimal
 import math
 from collections import Counter
 
+import duckdb
+
+FEED_TABLES = ("import_feed", "feed_files", "origin_countries", "published_docs")
+
+
+def duck_for(tables_dir: str, names=FEED_TABLES):
+    con = duckdb.connect()
+    for t in names:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
+    return con
+
 
 def _norm(v, digits: int):
     if v is None:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_for
-from frames import diff, duck_rows, spark_rows
+from frames import diff, duck_for, duck_rows, spark_rows
 from lakemart.plans import documents, layers, quality, records, reports, sketches, tables
 from lakemart.streaming import runs as streaming
 
