@@ -77,10 +77,12 @@ class PieceLattice:
                 elif found is False:
                     break
             if not edges[start + 1] or edges[start + 1][-1][0] != start:
-                raw = text[start].encode("utf-8", "replace")
-                edges[start + 1].append((start, self.unknown_score, tuple(self.bytes.get(b, self.unknown) for b in raw)))
+                edges[start + 1].append((start, self.unknown_score, self._in_bytes(text[start])))
         return edges
 
+    def _in_bytes(self, character: str) -> tuple[int, ...]:
+        return tuple(self.bytes.get(b, self.unknown) for b in character.encode("utf-8", "replace"))
+
     def best(self, text: str, count: int) -> list[Segmentation]:
         """The ``count`` best segmentations of a stretch (all, if it has fewer), ties by ids."""
         edges, forward = self._edges(text), [0.0]
@@ -98,25 +100,42 @@ class PieceLattice:
         return found
 
     def _best_and_loss(self, text: str) -> bytes:
-        """The best segmentation, and how much the best one through any other edge loses against it."""
-        edges, size = self._edges(text), len(text)
-        forward, behind = [0.0] * (size + 1), [-np.inf] * size + [0.0]
+        """The best segmentation, and how much the second best loses against it.
+
+        One pass keeps, for every position, the scores of the best two ways to get there.
+        """
+        size, find = len(text), self.beginnings.get
+        first, second = [0.0] + [-np.inf] * size, [-np.inf] * (size + 1)
         back: list = [None] * (size + 1)
-        for end in range(1, size + 1):
-            back[end] = max(edges[end], key=lambda way: forward[way[0]] + way[1])
-            forward[end] = forward[back[end][0]] + back[end][1]
-        second, on_path = -np.inf, size
-        ids: tuple[int, ...] = ()
-        for end in range(size, 0, -1):
-            chosen = back[end] if end == on_path else None
-            for way in edges[end]:
-                rest = way[1] + behind[end]
-                behind[way[0]] = max(behind[way[0]], rest)
-                if way is not chosen:
-                    second = max(second, forward[way[0]] + rest)
-            if chosen:
-                ids, on_path = chosen[2] + ids, chosen[0]
-        return struct.pack(f"<dd{len(ids)}I", forward[size], forward[size] - second, *ids)
+        for start in range(size):
+            best, next_best, spelt = first[start], second[start], False
+            for end in range(start + 1, size + 1):
+                found = find(text[start:end], False)
+                if found:
+                    spelt = spelt or end == start + 1
+                elif found is None:
+                    continue
+                else:
+                    break
+                score = best + found[0]
+                if score > first[end]:
+                    second[end] = max(first[end], next_best + found[0])
+                    first[end], back[end] = score, (start, found[1])
+                elif score > second[end]:
+                    second[end] = score
+            if not spelt:
+                end, score = start + 1, best + self.unknown_score
+                if score > first[end]:
+                    second[end] = max(first[end], next_best + self.unknown_score)
+                    first[end], back[end] = score, (start, self._in_bytes(text[start]))
+                elif score > second[end]:
+                    second[end] = score
+        ids, at = [], size
+        while at:
+            at, own = back[at]
+            ids.append(own)
+        flat = [i for own in reversed(ids) for i in own]
+        return struct.pack(f"<dd{len(flat)}I", first[size], first[size] - second[size], *flat)
 
     def _part(self, text: str) -> bytes:
         found = self.kept.get(text)
