@@ -44,7 +44,7 @@ SEGMENTED_DDL = (
 class PieceLattice:
     """Keeps the best segmentation of up to ``capacity`` stretches: its score, what the second best loses, its ids."""
 
-    def __init__(self, model_file: str, capacity: int = 500_000):
+    def __init__(self, model_file: str, capacity: int = 200_000):
         self.kept: dict[str, bytes] = {}
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
@@ -225,7 +225,7 @@ def _segmented(model_file: str, count: int):
     def run(batches):
         lattice = piece_lattice(model_file)
         for batch in batches:
-            for part in slices(batch, "text", most_bytes=8 << 20):
+            for part in slices(batch, "text", most_bytes=4 << 20):
                 rows = lattice.encode(part.column("text"), count)
                 others = [
                     [
