@@ -26,65 +26,82 @@ def to_decimal(column: Column | str, precision: int = 15, scale: int = 2) -> Col
 # (through its shortest text, so 7.114 is exactly 7.114) and decimals add
 # without error.  A double sum depends on the order of addition, which varies
 # with partitioning, and a total that lands on a rounding tie (x.xx5, common
-# for amounts with three decimals) would round either way.  Values at or
-# beyond 1e14 in magnitude, infinities and NaN switch the group back to the
-# double sum, so infinities still propagate; below that limit a decimal(38,10)
-# sum of fewer than 1e14 rows per group cannot overflow.
-EXACT_TYPE = DecimalType(38, 10)
-EXACT_LIMIT = 1e14
+# for amounts with three decimals) would round either way.  Amounts below 1e10
+# keep 18 decimals; larger ones add up in a second decimal with 6.  Either can
+# take 1e10 rows a group.  Only infinities, and amounts of 1e21 and beyond that
+# no decimal holds, switch a group back to the double sum.
+SMALL_TYPE, SMALL_LIMIT = DecimalType(28, 18), 1e10
+LARGE_TYPE, LARGE_LIMIT = DecimalType(28, 6), 1e21
+_PARTS = ("d", "c", "f", "x", "n")
 
 
 def _col(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def _representable(c: Column) -> Column:
-    return F.abs(c) < F.lit(EXACT_LIMIT)
+def _aggregates(column: Column | str) -> dict[str, Column]:
+    c = _col(column)
+    size = F.abs(c)
+    return {
+        "d": F.sum(F.when(size < SMALL_LIMIT, c.try_cast(SMALL_TYPE))),
+        "c": F.sum(F.when((size >= SMALL_LIMIT) & (size < LARGE_LIMIT), c.try_cast(LARGE_TYPE))),
+        "f": F.sum(c),
+        "x": F.count(F.when(size >= LARGE_LIMIT, F.lit(1))),
+        "n": F.count(c),
+    }
+
+
+def _total(parts: dict[str, Column], count: Column | None = None) -> Column:
+    """The sum as a double, divided in decimal by ``count`` if given."""
+    large = parts["c"] + F.coalesce(parts["d"], F.lit(0))
+    small, large, inexact = ((t if count is None else t / count).cast("double") for t in (parts["d"], large, parts["f"]))
+    return F.when(parts["x"] > 0, inexact).when(parts["c"].isNull(), small).otherwise(large)
 
 
 def exact_sum(column: Column | str) -> Column:
     """Aggregate: the sum of a double column, exact for finite values, as a double."""
-    c = _col(column)
-    inexact = F.count(F.when(c.isNotNull() & ~_representable(c), F.lit(1)))
-    exact = F.sum(F.when(_representable(c), c.try_cast(EXACT_TYPE))).cast("double")
-    return F.when(inexact == 0, exact).otherwise(F.sum(c))
+    return _total(_aggregates(column))
 
 
 def exact_avg(column: Column | str) -> Column:
     """Aggregate: the mean of a double column, divided in decimal from its exact sum."""
-    c = _col(column)
-    inexact = F.count(F.when(c.isNotNull() & ~_representable(c), F.lit(1)))
-    exact = (F.sum(F.when(_representable(c), c.try_cast(EXACT_TYPE))) / F.count(c)).cast("double")
-    return F.when(inexact == 0, exact).otherwise(F.avg(c))
+    parts = _aggregates(column)
+    return _total(parts, parts["n"])
 
 
 def sum_parts(column: Column | str, prefix: str) -> list[Column]:
-    """Aggregates to store per group when sums are rolled up further: decimal sum, double sum, inexact count."""
-    c = _col(column)
-    return [
-        F.sum(F.when(_representable(c), c.try_cast(EXACT_TYPE))).alias(f"{prefix}_d"),
-        F.sum(c).alias(f"{prefix}_f"),
-        F.count(F.when(c.isNotNull() & ~_representable(c), F.lit(1))).alias(f"{prefix}_x"),
-        F.count(c).alias(f"{prefix}_n"),
-    ]
+    """Aggregates to store per group when sums are rolled up further: decimal sums, double sum, counts."""
+    return [part.alias(f"{prefix}_{name}") for name, part in _aggregates(column).items()]
 
 
 def merge_parts(prefix: str, window=None, out: str | None = None) -> list[Column]:
     """Aggregates (or window aggregates) adding up ``sum_parts`` columns, named with ``out`` (default ``prefix``)."""
     out = out or prefix
     merged = []
-    for part in ("d", "f", "x", "n"):
+    for part in _PARTS:
         total = F.sum(F.col(f"{prefix}_{part}"))
         merged.append((total.over(window) if window is not None else total).alias(f"{out}_{part}"))
     return merged
 
 
+def _stored(prefix: str) -> dict[str, Column]:
+    return {part: F.col(f"{prefix}_{part}") for part in _PARTS}
+
+
 def parts_sum(prefix: str) -> Column:
     """The sum (as a double) described by ``sum_parts`` columns."""
-    return F.when(F.col(f"{prefix}_x") == 0, F.col(f"{prefix}_d").cast("double")).otherwise(F.col(f"{prefix}_f"))
+    return _total(_stored(prefix))
 
 
 def parts_avg(prefix: str) -> Column:
     """The mean described by ``sum_parts`` columns."""
-    exact = (F.col(f"{prefix}_d") / F.col(f"{prefix}_n")).cast("double")
-    return F.when(F.col(f"{prefix}_x") == 0, exact).otherwise(F.col(f"{prefix}_f") / F.col(f"{prefix}_n"))
+    return _total(_stored(prefix), F.col(f"{prefix}_n"))
+
+
+def parts_difference(left: str, right: str) -> Column:
+    """The sum under ``left`` less the one under ``right``, subtracted before any rounding; a missing one is 0."""
+    a, b = _stored(left), _stored(right)
+    zero = F.lit(0)
+    parts = {p: F.coalesce(a[p], zero) - F.coalesce(b[p], zero) for p in ("d", "f")}
+    large = F.when(a["c"].isNotNull() | b["c"].isNotNull(), F.coalesce(a["c"], zero) - F.coalesce(b["c"], zero))
+    return _total({**parts, "c": large, "x": a["x"] + b["x"]})

@@ -9,7 +9,7 @@ silver and the quarantine come from the same expressions and always add up.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ BAD_YEAR = "bad_year"
 NO_COUNTRY = "no_country"
 ROLLUP_COUNTRY = "rollup_country"
 WRONG_UNIT = "wrong_unit"
+EXCLUDED_LABEL = "excluded_label"  # only with exclusions beyond the roll-up countries
 KEPT = "kept"
 REASONS = (BAD_VALUE, BAD_YEAR, NO_COUNTRY, ROLLUP_COUNTRY, WRONG_UNIT)
 
@@ -153,12 +154,25 @@ def typed(df: DataFrame) -> DataFrame:
     return trim_text(out, "Commodity") if "Commodity" in df.columns else out
 
 
+def _excluded(exclusions: Mapping[str, Iterable[str]], names: Mapping[str, str] | None = None) -> Column:
+    """Whether a row holds one of the labels given per column (exact text; null matches none)."""
+    found = F.lit(False)
+    for column, labels in exclusions.items():
+        cleaned = F.col((names or {}).get(column, column))
+        found = found | F.coalesce(cleaned.isin(list(labels)), F.lit(False))
+    return found
+
+
 def clean(
     df: DataFrame,
-    unit: str = MONEY_UNIT,
+    unit: str | Sequence[str] = MONEY_UNIT,
     rollup_labels: Iterable[str] = ROLLUP_LABELS,
+    exclusions: Mapping[str, Iterable[str]] | None = None,
 ) -> DataFrame:
-    """Silver rows from landed (bronze) rows: typed, complete, real countries, one unit.
+    """Silver rows from landed (bronze) rows: typed, complete, real countries, one unit (or one of several).
+
+    ``exclusions`` names, for any column, further labels whose rows are left out;
+    they are compared with the cleaned value.
 
     The rules are the silver rules (drop missing value, year or country, then
     roll-up labels, then other units); as one conjunction their order does not
@@ -167,7 +181,7 @@ def clean(
     out = typed(df)
     value = F.col("FoodValue")
     kept = (
-        (F.col("UOM") == F.lit(unit))
+        F.col("UOM").isin([unit] if isinstance(unit, str) else list(unit))
         & F.col("Country").isNotNull()
         & ~F.col("Country").isin(list(rollup_labels))
         & F.col("YearNum").isNotNull()
@@ -175,6 +189,8 @@ def clean(
     )
     if isinstance(_type_of(out, "FoodValue"), (DoubleType, FloatType)):
         kept = kept & ~F.isnan(value)
+    if exclusions:
+        kept = kept & ~_excluded(exclusions)
     return keep_where(out, kept)
 
 
@@ -197,6 +213,7 @@ def annotate(
     landed: DataFrame,
     unit: str = MONEY_UNIT,
     rollup_labels: Iterable[str] = ROLLUP_LABELS,
+    exclusions: Mapping[str, Iterable[str]] | None = None,
 ) -> DataFrame:
     """Landed rows plus their parsed fields and the first silver rule they fail.
 
@@ -220,4 +237,7 @@ def annotate(
         .when(F.col("CountryKey").isin(list(rollup_labels)), F.lit(ROLLUP_COUNTRY))
         .when(F.col("UOM").isNull() | (F.col("UOM") != F.lit(unit)), F.lit(WRONG_UNIT))
     )
+    if exclusions:
+        parsed = {"Country": "CountryKey", "Commodity": "CommodityKey", "YearNum": "Year", "FoodValue": "Value"}
+        reason = reason.when(_excluded(exclusions, parsed), F.lit(EXCLUDED_LABEL))
     return out.withColumn("Reason", reason)

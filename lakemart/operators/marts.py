@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lakemart.functions.numeric import exact_avg, exact_sum, merge_parts, parts_avg, parts_sum, round_measure, sum_parts
+from lakemart.functions.numeric import exact_avg, exact_sum, merge_parts, parts_avg, parts_difference, parts_sum, round_measure, sum_parts
 from lakemart.functions.text import utc_year
 from lakemart.operators.clean import WRONG_UNIT, clean, keep_where
 from lakemart.operators.ranking import sort_by_keys, sort_by_measure, sort_within_period
+from lakemart.sources.workspace import checkpoint_root
 
 _HOW = {
     "sum": exact_sum,
@@ -146,14 +147,15 @@ def yearly_summary_stats(silver: DataFrame) -> DataFrame:
 def country_share_of_total(silver: DataFrame) -> DataFrame:
     """Each country's rounded total and its share (percent, 4 decimals) of the grand sum.
 
-    The grand sum comes from the per-country sums (one row per country), so the
-    only extra work over the country mart is a one-partition window over that
-    small result.
+    The per-country sums are stored once; the grand sum is an aggregate over them
+    that every row then reads, so no task holds all countries.
     """
-    sums = silver.groupBy("Country").agg(*sum_parts("FoodValue", "_v"))
-    with_grand = sums.select("*", *merge_parts("_v", Window.partitionBy(), out="_g"))
+    checkpoint_root(silver.sparkSession)
+    sums = silver.groupBy("Country").agg(*sum_parts("FoodValue", "_v")).checkpoint()
+    grand_sum = sums.agg(*merge_parts("_v")).select(parts_sum("_v")).scalar()
+    with_grand = sums.withColumn("_grand", grand_sum)
     country_sum = parts_sum("_v")
-    grand = parts_sum("_g")
+    grand = F.col("_grand")
     return with_grand.select(
         "Country",
         round_measure(country_sum).alias("TotalValue_MillionUSD"),
@@ -164,18 +166,84 @@ def country_share_of_total(silver: DataFrame) -> DataFrame:
 def year_country_rollup(silver: DataFrame) -> DataFrame:
     """Value and line count per (year, country), per year, and overall, in one result.
 
-    The (year, country) and (year) levels are grouping sets of one aggregation;
-    the overall row is added up from the per-year rows, so it exists (with a
-    null value) even when silver is empty, and costs no second scan.
+    Silver is reduced to (year, country) sums once; each of them then counts at
+    all three levels.  An empty row at the overall level keeps that level when
+    silver is empty.
     """
-    levels = silver.groupingSets([["YearNum", "Country"], ["YearNum"]], "YearNum", "Country").agg(
-        F.count(F.lit(1)).alias("Lines"), *sum_parts("FoodValue", "_v")
+    sums = silver.groupBy("YearNum", "Country").agg(F.count(F.lit(1)).alias("Lines"), *sum_parts("FoodValue", "_v"))
+    levels = sums.withColumn("_level", F.explode(F.array(*map(F.lit, range(3)))))
+    nothing = [F.lit(0 if f.name == "Lines" else None).cast(f.dataType).alias(f.name) for f in sums.schema]
+    overall = silver.sparkSession.range(1).select(*nothing, F.lit(2).alias("_level"))
+    rolled = levels.unionByName(overall).groupBy(
+        "_level",
+        F.when(F.col("_level") < 2, F.col("YearNum")).alias("YearNum"),
+        F.when(F.col("_level") < 1, F.col("Country")).alias("Country"),
     )
-    overall = levels.where(F.col("Country").isNull()).agg(
-        F.coalesce(F.sum("Lines"), F.lit(0)).alias("Lines"), *merge_parts("_v")
-    ).select(F.lit(None).cast("int").alias("YearNum"), F.lit(None).cast("string").alias("Country"), "*")
-    return levels.unionByName(overall).select(
-        "YearNum", "Country", F.col("Lines").cast("bigint"), round_measure(parts_sum("_v")).alias("Value")
+    return rolled.agg(F.sum("Lines").alias("Lines"), *merge_parts("_v")).select(
+        "YearNum", "Country", "Lines", round_measure(F.when(F.col("_v_n") > 0, parts_sum("_v"))).alias("Value")
+    )
+
+
+def supplier_concentration(silver: DataFrame) -> DataFrame:
+    """How far each (year, category) depends on few origins: the largest share and the sum of squared shares.
+
+    Suppliers are the countries with a finite sum above zero; shares are percentages
+    of what the suppliers of the group add up to.  The window runs over one row
+    per country, never over feed lines.
+    """
+    group = ["YearNum", "Category"]
+    sums = silver.groupBy(*group, "Country").agg(exact_sum("FoodValue").alias("_sum"))
+    suppliers = keep_where(
+        sums, ~F.col("Country").contains("WORLD") & (F.col("_sum") > 0) & (F.col("_sum") < float("inf"))
+    )
+    share = F.lit(100.0) * (F.col("_sum") / F.sum("_sum").over(Window.partitionBy(*group)))
+    return suppliers.select(*group, share.alias("_share")).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("Suppliers"),
+        F.max("_share").alias("TopSharePct"),
+        F.sum(F.col("_share") * F.col("_share")).alias("Concentration"),
+    )
+
+
+def unit_prices(lines: DataFrame, money: str, tonnage: str) -> DataFrame:
+    """Price per metric ton of each (year, country, commodity) with lines in both units.
+
+    ``lines`` are cleaned lines in either unit.  Both sums come from one
+    aggregation, so several lines on both sides never multiply each other.
+    """
+    sides = [
+        part
+        for unit, prefix in ((money, "_m"), (tonnage, "_t"))
+        for part in sum_parts(F.when(F.col("UOM") == unit, F.col("FoodValue")), prefix)
+    ]
+    both = lines.where(F.col("Commodity").isNotNull()).groupBy("YearNum", "Country", "Commodity").agg(*sides)
+    value, volume = parts_sum("_m"), parts_sum("_t")
+    priced = (volume > 0) & (volume < float("inf")) & (F.abs(value) < float("inf"))
+    return both.where((F.col("_m_n") > 0) & (F.col("_t_n") > 0)).select(
+        "YearNum",
+        "Country",
+        "Commodity",
+        round_measure(value).alias("Value_MillionUSD"),
+        round_measure(volume).alias("Volume_1000mt"),
+        F.when(priced, F.lit(1000.0) * value / volume).alias("PriceUSDPerTon"),
+    )
+
+
+def world_reconciliation(lines: DataFrame, world: str = "WORLD") -> DataFrame:
+    """The delivered world total of each (year, commodity) against the sum of the other lines.
+
+    ``lines`` are cleaned lines that still hold the world rows.
+    """
+    is_world = F.col("Country") == world
+    sides = lines.groupBy("YearNum", "Commodity").agg(
+        *sum_parts(F.when(is_world, F.col("FoodValue")), "_w"), *sum_parts(F.when(~is_world, F.col("FoodValue")), "_p")
+    )
+    return sides.where(F.col("_w_n") > 0).select(
+        "YearNum",
+        "Commodity",
+        round_measure(parts_sum("_w")).alias("WorldValue"),
+        round_measure(parts_sum("_p")).alias("PartsValue"),
+        F.col("_p_n").alias("Parts"),
+        round_measure(parts_difference("_w", "_p")).alias("Difference"),
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.documents import to_documents
 from lakemart.operators.clean import annotate, clean, land
+from lakemart.operators.documents import country_profiles
 from lakemart.operators.marts import (
     gold_partials,
     marts_from_partials,
@@ -23,6 +24,7 @@ from lakemart.operators.marts import (
 )
 from lakemart.operators.ranking import top_k, top_k_report
 from lakemart.sources.catalog import ensure_database, read_table, register_table, sync_table
+from lakemart.sources.document_store import DocumentTarget
 from lakemart.sources.documents import DocumentCollection
 from lakemart.sources.feed import Landing, feed_frame, land_to_bronze, read_bronze
 from lakemart.sources.files import read_parquet, read_written_csv, write_parquet, write_single_csv
@@ -57,7 +59,7 @@ def build_silver(
         landed = land(feed_frame(source))
     else:
         landed = read_bronze(spark, spec.bronze)
-    silver = clean(landed, spec.money_unit, spec.rollup_labels)
+    silver = clean(landed, spec.money_unit, spec.rollup_labels, spec.exclusions)
     write_parquet(silver, spec.silver)
     if with_quarantine:
         write_quarantine(spark, spec, landed)
@@ -68,7 +70,7 @@ def write_quarantine(spark: SparkSession, spec: PipelineSpec, bronze: DataFrame)
     """Store every bronze row that silver drops, with the first rule it failed."""
     from lakemart.operators.quality import rejected_rows
 
-    rejected = rejected_rows(annotate(bronze, spec.money_unit, spec.rollup_labels))
+    rejected = rejected_rows(annotate(bronze, spec.money_unit, spec.rollup_labels, spec.exclusions))
     write_parquet(rejected, spec.quarantine)
     return read_parquet(spark, spec.quarantine)
 
@@ -117,12 +119,22 @@ def export_yearly_csv(spark: SparkSession, spec: PipelineSpec) -> DataFrame:
     return read_written_csv(spark, spec.yearly_export, YEARLY_EXPORT_SCHEMA)
 
 
-def export_documents(spark: SparkSession, spec: PipelineSpec) -> DataFrame:
-    """Replace the document collection with one document per row of the stored country mart."""
+def export_documents(spark: SparkSession, spec: PipelineSpec, target: DocumentTarget | None = None) -> DataFrame:
+    """Replace the documents of ``target`` with one document per row of the stored country mart.
+
+    Without a target they go to the file-backed collection of the spec.
+    """
     mart = read_parquet(spark, spec.gold_by_country)
-    collection = DocumentCollection(spark, spec.documents)
-    collection.replace(mart, spec.document_key)
-    return collection.read()
+    target = target or DocumentCollection(spark, spec.documents)
+    target.replace(mart, spec.document_key)
+    return target.read()
+
+
+def export_country_profiles(spark: SparkSession, spec: PipelineSpec, target: DocumentTarget | None = None) -> DataFrame:
+    """Replace the documents of ``target`` with one profile per country of the stored silver."""
+    target = target or DocumentCollection(spark, spec.documents)
+    target.replace(country_profiles(read_parquet(spark, spec.silver)), spec.document_key)
+    return target.read()
 
 
 def country_documents_json(spark: SparkSession, spec: PipelineSpec) -> DataFrame:

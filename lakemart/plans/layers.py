@@ -19,6 +19,7 @@ from lakemart.plans.tables import SILVER_ROWS_SQL as _SILVER_ROWS_SQL
 from lakemart.sources.catalog import drop_table, ensure_database, read_table, register_table, sync_table
 from lakemart.sources.documents import DocumentCollection
 from lakemart.sources.files import read_parquet, write_parquet
+from lakemart.sources.raw_files import read_raw_files
 from lakemart.sources.workspace import new_run_folder
 from lakemart.spec import PipelineSpec
 
@@ -28,12 +29,16 @@ SILVER_SCHEMA = (
 )
 
 
-def run_spec(spark: SparkSession, name: str) -> PipelineSpec:
-    return PipelineSpec.under(new_run_folder(spark, name))
+# Commodities of delivered files that add up other rows.
+SUBTOTALS = ("Subtotal", "Total foods")
+
+
+def run_spec(spark: SparkSession, name: str, **overrides) -> PipelineSpec:
+    return PipelineSpec.under(new_run_folder(spark, name), **overrides)
 
 
 def _silver_from_feed(spark: SparkSession, tables_dir: str, spec: PipelineSpec) -> DataFrame:
-    return jobs.build_silver(spark, spec, source=raw_feed(spark, tables_dir, for_parsing=True))
+    return jobs.build_silver(spark, spec, source=raw_feed(spark, tables_dir))
 
 
 def _gold(spark: SparkSession, tables_dir: str, spec: PipelineSpec) -> DataFrame:
@@ -49,13 +54,13 @@ def _seed_documents(spark: SparkSession, tables_dir: str, spec: PipelineSpec) ->
 def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the import feed as a bronze CSV copy and return it read back."""
     spec = run_spec(spark, "bronze")
-    return jobs.ingest_bronze(spark, spec, raw_feed(spark, tables_dir, for_parsing=True)).bronze
+    return jobs.ingest_bronze(spark, spec, raw_feed(spark, tables_dir)).bronze
 
 
 def build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the feed to bronze, then type and clean bronze into silver Parquet."""
     spec = run_spec(spark, "silver")
-    jobs.ingest_bronze(spark, spec, raw_feed(spark, tables_dir, for_parsing=True))
+    jobs.ingest_bronze(spark, spec, raw_feed(spark, tables_dir))
     return jobs.build_silver(spark, spec)
 
 
@@ -106,6 +111,22 @@ def export_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.export_documents(spark, spec).select("_id", "Country", "TotalValue_MillionUSD")
 
 
+def export_country_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the document collection with one nested profile per origin and return it read back."""
+    spec = run_spec(spark, "profiles")
+    _silver_from_feed(spark, tables_dir, spec)
+    return jobs.export_country_profiles(spark, spec).drop("_id")
+
+
+def raw_files_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take delivered files into silver with every column they carry, leaving out subtotals."""
+    spec = run_spec(spark, "raw-files", exclusions={"Commodity": SUBTOTALS})
+    lines = read_raw_files(table(spark, tables_dir, "raw_files"), expected=("Notes", "TariffCode", "PortDistrict"))
+    silver = jobs.build_silver(spark, spec, source=lines)
+    arrival = ["SourceFile", "DeliveredAt"]
+    return silver.select(*[c for c in silver.columns if c not in arrival], *arrival)
+
+
 def publish_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the country mart as a catalog table and report its top five origins."""
     spec = run_spec(spark, "publish")
@@ -117,7 +138,7 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole refresh, landing to publication, and return the published report."""
     spec = run_spec(spark, "refresh")
     _seed_documents(spark, tables_dir, spec)
-    return jobs.refresh(spark, spec, raw_feed(spark, tables_dir, for_parsing=True)).report
+    return jobs.refresh(spark, spec, raw_feed(spark, tables_dir)).report
 
 
 def unpublish_country_table(spark: SparkSession, tables_dir: str) -> DataFrame:

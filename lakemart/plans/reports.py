@@ -13,7 +13,10 @@ from lakemart.functions.documents import to_documents
 from lakemart.operators import breakdowns, marts, origins
 from lakemart.operators.clean import clean_raw
 from lakemart.operators.ranking import preview, top_k, top_k_report
-from lakemart.plans.tables import COUNTRY_MART_CTE, annotated_feed, country_mart, feed_ctes, landed_feed, raw_feed, silver, sql_round, sql_sum, table
+from lakemart.plans.tables import COUNTRY_MART_CTE, annotated_feed, country_mart, feed_ctes, raw_feed, silver, sql_round, sql_sum, table
+from lakemart.sources.files import read_parquet, write_parquet
+from lakemart.sources.workspace import new_run_folder
+from lakemart.spec import TONNAGE_UNIT
 
 
 def top_countries_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,9 +89,9 @@ def delivery_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.delivery_lag_profile(silver(spark, tables_dir))
 
 
-def total_by_country_for_unit(spark: SparkSession, tables_dir: str, unit: str = "1,000 mt") -> DataFrame:
+def total_by_country_for_unit(spark: SparkSession, tables_dir: str, unit: str = TONNAGE_UNIT) -> DataFrame:
     """Origin totals of rows in another unit, cleaned as silver is."""
-    return marts.total_by_country_for_unit(landed_feed(spark, tables_dir), unit)
+    return marts.aggregate(clean_raw(raw_feed(spark, tables_dir), unit), ["Country"], "FoodValue", "sum", "Total")
 
 
 def country_unit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,6 +99,19 @@ def country_unit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.totals_by_country_and_unit(annotated_feed(spark, tables_dir))
 
 
+def supplier_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each product category depends on few origins, year by year."""
+    return marts.supplier_concentration(silver(spark, tables_dir))
+
+
+def repaired_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country totals after mending damaged labels; the labels and their countries are stored beside them."""
+    listed = table(spark, tables_dir, "origin_countries")
+    path = f"{new_run_folder(spark, 'repaired-labels')}/labels"
+    write_parquet(origins.repaired_labels(silver(spark, tables_dir), listed), path)
+    return origins.repaired_country_totals(read_parquet(spark, path))
+
+
 def silver_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """A handful of silver rows for a person checking the run."""
     return preview(clean_raw(raw_feed(spark, tables_dir)), n)
@@ -232,3 +248,11 @@ TOP_FIVE_ORIGIN_REPORT_SQL = f"""{_MART}
 SELECT Country, TRY_CAST(TotalValue_MillionUSD AS DECIMAL(15,2)) AS Millones_USD
 FROM country_mart WHERE Country NOT LIKE '%WORLD%'
 ORDER BY TotalValue_MillionUSD DESC, Country LIMIT 5"""
+
+SUPPLIER_CONCENTRATION_SQL = f"""{_SILVER},
+sums AS (SELECT YearNum, Category, Country, {sql_sum('FoodValue')} AS s FROM silver GROUP BY 1, 2, 3),
+shares AS (
+  SELECT YearNum, Category, 100 * CAST(s AS DOUBLE) / CAST(sum(s) OVER (PARTITION BY YearNum, Category) AS DOUBLE) AS p
+  FROM sums WHERE s > 0 AND Country NOT LIKE '%WORLD%')
+SELECT YearNum, Category, count(*) AS Suppliers, max(p) AS TopSharePct, sum(p * p) AS Concentration
+FROM shares GROUP BY 1, 2"""

@@ -24,31 +24,14 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cores when the scan yields fewer tasks than there are cores.
-
-    A feed stored as one large Parquet row group is read by a single task, and
-    landing and parsing are CPU-heavy; a round-robin exchange of the raw rows
-    lets every core parse.  A scan of many files or row groups already has more
-    tasks than cores and is left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def raw_feed(spark: SparkSession, tables_dir: str, for_parsing: bool = False) -> DataFrame:
-    """The import feed as delivered, in the standard column order.
-
-    ``for_parsing`` spreads a scan with too few tasks over the cores, for jobs
-    whose next step is the CPU-heavy landing and parsing.
-    """
-    feed = table(spark, tables_dir, "import_feed")
-    return feed_frame(spread(feed) if for_parsing else feed)
+def raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The import feed as delivered: the standard columns in their order, then any others."""
+    return feed_frame(table(spark, tables_dir, "import_feed"))
 
 
 def landed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed after landing: the bronze rows."""
-    return land(raw_feed(spark, tables_dir, for_parsing=True))
+    return land(raw_feed(spark, tables_dir))
 
 
 def annotated_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +41,7 @@ def annotated_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The silver rows of the feed."""
-    return clean_raw(raw_feed(spark, tables_dir, for_parsing=True))
+    return clean_raw(raw_feed(spark, tables_dir))
 
 
 def country_mart(spark: SparkSession, tables_dir: str) -> DataFrame:

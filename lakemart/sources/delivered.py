@@ -65,6 +65,7 @@ def read_delivered_files(
         lines = (
             spark.read.option("header", True)
             .option("enforceSchema", True)
+            .option("multiLine", True)
             .option("encoding", reads_as)
             .option("basePath", root)
             .option("ignoreLeadingWhiteSpace", False)

@@ -36,7 +36,7 @@ FILES_SCHEMA = StructType(
 
 
 def feed_frame(source: DataFrame) -> DataFrame:
-    """The feed's columns in their standard order and types, matched by name.
+    """The feed's columns in their standard order and types, matched by name, then all others as they are.
 
     A column the source does not have (a file whose header misnames it) comes
     out null; text that does not parse as the column's type becomes null.
@@ -50,7 +50,8 @@ def feed_frame(source: DataFrame) -> DataFrame:
             cols.append(F.col(f.name))
         else:
             cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
-    return source.select(*cols)
+    standard = set(FEED_SCHEMA.names)
+    return source.select(*cols, *[F.col(f"`{c}`") for c in source.columns if c not in standard])
 
 
 def read_feed_csv(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
@@ -63,6 +64,7 @@ def read_feed_csv(spark: SparkSession, path: str, encoding: str = "utf-8") -> Da
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("multiLine", True)
         .option("encoding", encoding)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -95,5 +97,7 @@ def land_to_bronze(spark: SparkSession, source: DataFrame | str, bronze_path: st
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The bronze copy with the feed schema."""
-    return read_csv(spark, bronze_path, schema=FEED_SCHEMA)
+    """The bronze copy: the feed's columns with their types, any others as text."""
+    known = {f.name: f for f in FEED_SCHEMA.fields}
+    names = spark.read.option("header", True).csv(bronze_path).columns or FEED_SCHEMA.names
+    return read_csv(spark, bronze_path, schema=StructType([known.get(n, StructField(n, StringType())) for n in names]))

@@ -22,6 +22,7 @@ def read_csv(
     """Read CSV files with a header; an explicit schema avoids the inference pass."""
     reader = (
         spark.read.option("header", True)
+        .option("multiLine", True)
         .option("encoding", encoding)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
@@ -36,11 +37,16 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.parquet(*([path] if isinstance(path, str) else list(path)))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a folder with CSV parts, each with a header."""
+# A CSV file whose text may hold line breaks is read by one task, so parts are kept short.
+MOST_ROWS_A_PART = 1_000_000
+
+
+def write_csv(df: DataFrame, path: str, most_rows: int = MOST_ROWS_A_PART) -> None:
+    """Replace a folder with CSV parts of at most ``most_rows`` rows (0: no limit), each with a header."""
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", most_rows)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -79,7 +85,7 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence | None = None)
     single = df.repartition(1)
     if order_by:
         single = single.sortWithinPartitions(*order_by)
-    write_csv(single, path)
+    write_csv(single, path, most_rows=0)
     if len(fs.data_files(df.sparkSession, path)) > 1:
         raise RuntimeError(f"expected one data file in {path}")
 

@@ -11,6 +11,9 @@ ROLLUP_LABELS = ("WORLD", "WORLD (QUANTITY)", "REST OF WORLD")
 # The unit of money rows; silver keeps only these.
 MONEY_UNIT = "Million $"
 
+# The unit of tonnage rows: thousand metric tons.
+TONNAGE_UNIT = "1,000 mt"
+
 # The report excludes every label containing this text (case-sensitive).
 REPORT_EXCLUDE_PATTERN = "%WORLD%"
 
@@ -37,6 +40,7 @@ class PipelineSpec:
     database_location: str | None = None
     money_unit: str = MONEY_UNIT
     rollup_labels: tuple[str, ...] = ROLLUP_LABELS
+    exclusions: dict[str, tuple[str, ...]] = field(default_factory=dict)
     report_exclude: str = REPORT_EXCLUDE_PATTERN
     top_k: int = 5
     document_key: str = "Country"

@@ -36,6 +36,10 @@ CASES = [
     ("lag", reports.delivery_lag_profile, reports.DELIVERY_LAG_PROFILE_SQL),
     ("other_unit", reports.total_by_country_for_unit, reports.TOTAL_BY_COUNTRY_FOR_UNIT_SQL),
     ("unit_totals", reports.country_unit_totals, reports.COUNTRY_UNIT_TOTALS_SQL),
+    ("as_known", records.country_totals_as_known, records.TOTALS_AS_KNOWN_SQL),
+    ("unit_prices", records.import_unit_prices, records.UNIT_PRICES_SQL),
+    ("world", records.world_total_reconciliation, records.WORLD_RECONCILIATION_SQL),
+    ("concentration", reports.supplier_concentration, reports.SUPPLIER_CONCENTRATION_SQL),
     ("summary", reports.country_summary_stats, reports.COUNTRY_SUMMARY_STATS_SQL),
     ("top_five", reports.top_five_countries, reports.TOP_FIVE_COUNTRIES_SQL),
     ("top_five_report", reports.top_five_origin_report, reports.TOP_FIVE_ORIGIN_REPORT_SQL),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from lakemart.functions.numeric import exact_sum
 from lakemart.operators import breakdowns, marts
 
 SILVER = "YearNum int, Country string, Category string, FoodValue double, Commodity string"
@@ -47,3 +48,11 @@ def test_exact_sums_round_ties_up(spark):
     s = spark.createDataFrame([(2000, "A", "x", v, "c") for v in (0.1, 0.2, 2.675)], SILVER).repartition(1)
     (row,) = marts.aggregate(s, ["Country"], "FoodValue", "sum", "v").collect()
     assert 0.1 + 0.2 + 2.675 < 2.975 and row.v == 2.98
+
+
+def test_large_and_tiny_amounts_add_up_exactly_in_any_order(spark):
+    amounts = [1e15, 0.005, -1e15, 0.01, 3e10, 1e-12] + [0.1] * 200
+    lines = spark.createDataFrame([(float(a),) for a in amounts], "FoodValue double")
+    totals = {lines.repartition(n).agg(exact_sum("FoodValue")).first()[0] for n in (1, 3, 13)}
+    assert totals == {30000000020.015}
+    assert lines.where("FoodValue < 1e-9 and FoodValue > 0").agg(exact_sum("FoodValue")).first()[0] == 1e-12

@@ -1,11 +1,13 @@
-"""Row selection without pushed-down filters, and spreading of under-partitioned scans."""
+"""Row selection without pushed-down filters; one scan for all levels of a report."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from lakemart.operators import marts
 from lakemart.operators.clean import keep_where
-from lakemart.plans.tables import spread, table
+from lakemart.plans.reports import year_country_rollup
+from lakemart.plans.tables import silver
 
 
 def test_keep_where_keeps_rows_and_columns(spark):
@@ -25,11 +27,12 @@ def test_keep_where_computes_derived_columns_once(spark):
     assert plain.count("regexp_extract") == 2
 
 
-def test_spread_only_under_partitioned_scans(spark, small_dir):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(wide) is wide
-    feed = table(spark, small_dir, "import_feed")
-    if feed.rdd.getNumPartitions() < cores:
-        assert spread(feed).rdd.getNumPartitions() == cores
-        assert spread(feed).count() == feed.count()
+def test_rollup_reads_the_feed_once(spark, small_dir):
+    plan = year_country_rollup(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1
+    assert "RoundRobin" not in plan
+
+
+def test_rollup_of_nothing_has_its_overall_row(spark, small_dir):
+    rows = marts.year_country_rollup(silver(spark, small_dir).limit(0)).collect()
+    assert [tuple(r) for r in rows] == [(None, None, 0, None)]
