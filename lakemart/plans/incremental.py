@@ -1,17 +1,22 @@
 """Incremental loads that survive restarts: an append-only silver and a record-keyed silver.
 
-Both keep their state as Parquet folders plus numbered commit markers.  A run
-writes everything it produces into folders no reader looks at yet, then
-creates the next marker; the marker is the single step that publishes the run.
-A run that stops before its marker leaves nothing visible, and the next run
-redoes its files whole.  Which files a run takes is decided by anti-joins on
-file names, so the driver never holds the file list.
+Both keep tables as lists of Parquet folders, and each run adds one folder to
+every table.  A run writes everything it produces into folders no reader looks
+at yet, then creates the next numbered commit marker; the marker is the single
+step that publishes the run.  A run that stops before its marker leaves nothing
+visible, and the next run redoes its files whole.  Which files a run takes is
+decided by anti-joins on file names, so the driver never holds the file list.
+
+A marker lists all folders of all tables, so only the newest one is ever read.
+Folders of one level are merged into one of the next as they add up: after n
+runs a table has about log(n) folders, and a row was written about log(n) times.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,41 +24,53 @@ from pyspark.sql import functions as F
 from lakemart.operators.clean import clean, land
 from lakemart.operators.records import latest_versions
 from lakemart.sources import fs
-from lakemart.sources.feed import feed_frame
+from lakemart.sources.feed import FEED_SCHEMA, feed_frame
 from lakemart.spec import MONEY_UNIT, ROLLUP_LABELS
 
+# So many folders of one level are merged into one of the next.
+MERGE_FOLDERS = 8
+
+Folders = list[list]  # [level, folder name], levels never rising
+
+
+class _Tables:
+    """Tables under one root that grow by a folder per run and are published together."""
 
-class _Commits:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _names(self) -> list[str]:
-        return [n for n in fs.list_names(self.spark, f"{self.root}/commits") if n.isdigit()]
+    def newest(self) -> tuple[int, dict[str, Folders]]:
+        """The last marker's number and the folders of each table; a marker without content never became one."""
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/commits") if n.isdigit()]
+        texts = (fs.read_text(self.spark, f"{self.root}/commits/{n}") for n in reversed(names))
+        return int(names[-1]) if names else 0, json.loads(next(filter(None, texts), "{}"))
 
-    def all(self) -> list[dict]:
-        """Every finished commit; a marker without content never became one."""
-        texts = [fs.read_text(self.spark, f"{self.root}/commits/{n}") for n in self._names()]
-        return [json.loads(text) for text in texts if text]
-
-    def last(self) -> dict | None:
-        for name in reversed(self._names()):
-            if text := fs.read_text(self.spark, f"{self.root}/commits/{name}"):
-                return json.loads(text)
-        return None
-
-    def add(self, entry: dict) -> None:
-        names = self._names()
-        seq = int(names[-1]) + 1 if names else 1
-        if not fs.write_text(self.spark, f"{self.root}/commits/{seq:010d}", json.dumps(entry)):
+    def frame(self, name: str, folders: Folders) -> DataFrame | None:
+        """A table's rows; runs may differ in the columns they carry beyond the standard ones."""
+        if not folders:
+            return None
+        return self.spark.read.option("mergeSchema", True).parquet(*[f"{self.root}/{name}/{f}" for _, f in folders])
+
+    def _merged(self, name: str, folders: Folders, merge: Callable[[DataFrame], DataFrame]) -> Folders:
+        while len(folders) >= MERGE_FOLDERS and folders[-MERGE_FOLDERS][0] == folders[-1][0]:
+            together = uuid.uuid4().hex
+            rows = merge(self.frame(name, folders[-MERGE_FOLDERS:]))
+            rows.write.parquet(f"{self.root}/{name}/{together}")
+            folders = [*folders[:-MERGE_FOLDERS], [folders[-1][0] + 1, together]]
+        return folders
+
+    def publish(
+        self, run: str, number: int, folders: dict[str, Folders], merges: dict[str, Callable[[DataFrame], DataFrame]]
+    ) -> None:
+        """Add the run's folder to each table in ``merges``, on top of what ``newest`` returned before the run."""
+        entry = {name: self._merged(name, [*folders.get(name, []), [0, run]], how) for name, how in merges.items()}
+        if not fs.write_text(self.spark, f"{self.root}/commits/{number + 1:010d}", json.dumps(entry)):
             raise RuntimeError(f"another run committed to {self.root} concurrently")
 
 
-def _write_batch(batch: DataFrame, path: str) -> int:
-    """Write the batch's file list and return how many files it holds, counted during the write."""
-    seen = Observation("batch_files")
-    batch.observe(seen, F.count(F.lit(1)).alias("files")).write.parquet(path)
-    return int(seen.get["files"])
+def _as_it_is(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def _pending_files(files: DataFrame, done: DataFrame | None, max_files: int | None) -> DataFrame:
@@ -65,89 +82,91 @@ def _pending_files(files: DataFrame, done: DataFrame | None, max_files: int | No
     return todo.limit(max_files) if max_files else todo
 
 
+def _store_batch(batch: DataFrame, path: str) -> tuple[int, str | None, str | None]:
+    """Write the batch's file names; returns their number, the smallest and the largest, taken during the write."""
+    seen = Observation("batch_files")
+    name = F.col("SourceFile")
+    observed = batch.observe(
+        seen, F.count(F.lit(1)).alias("files"), F.min(name).alias("first"), F.max(name).alias("last")
+    )
+    observed.write.parquet(path)
+    return int(seen.get["files"]), seen.get["first"], seen.get["last"]
+
+
+def lines_of_files(feed: DataFrame, files: DataFrame, first: str | None, last: str | None) -> DataFrame:
+    """Feed lines of the named files, whose names lie between ``first`` and ``last``.
+
+    The bounds reach the scan, which skips row groups (or partitions) of other files.
+    """
+    return feed_frame(feed).where(F.col("SourceFile").between(first, last)).join(files, "SourceFile", "left_semi").select(
+        *feed_frame(feed).columns
+    )
+
+
 class IncrementalSilver:
     """Silver built by appending the cleaned lines of newly delivered files, each file exactly once."""
 
     def __init__(self, spark: SparkSession, root: str, unit: str = MONEY_UNIT, rollup_labels=ROLLUP_LABELS):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.unit = unit
         self.rollup_labels = tuple(rollup_labels)
-        self.commits = _Commits(spark, root)
+        self.tables = _Tables(spark, root)
 
-    def _runs(self) -> list[str]:
-        return [c["run"] for c in self.commits.all()]
-
-    def loaded_files(self) -> DataFrame | None:
-        runs = self._runs()
-        if not runs:
-            return None
-        return self.spark.read.parquet(*[f"{self.root}/loaded/{r}" for r in runs])
+    def _clean(self, lines: DataFrame) -> DataFrame:
+        return clean(land(lines), self.unit, self.rollup_labels).select(*lines.columns)
 
     def run(self, feed: DataFrame, files: DataFrame, max_files: int | None = None) -> int:
         """Load the lines of up to ``max_files`` unloaded files; returns how many files were loaded."""
         run_id = uuid.uuid4().hex
-        batch = _pending_files(files, self.loaded_files(), max_files).select("SourceFile")
-        count = _write_batch(batch, f"{self.root}/loaded/{run_id}")
+        number, folders = self.tables.newest()
+        loaded = self.tables.frame("loaded", folders.get("loaded", []))
+        stored = f"{self.tables.root}/loaded/{run_id}"
+        count, first, last = _store_batch(_pending_files(files, loaded, max_files).select("SourceFile"), stored)
         if count == 0:
             return 0
-        batch = self.spark.read.parquet(f"{self.root}/loaded/{run_id}")
-        lines = feed_frame(feed).join(batch, "SourceFile", "left_semi")
-        silver = clean(land(lines), self.unit, self.rollup_labels).select(*feed_frame(feed).columns)
-        silver.write.parquet(f"{self.root}/runs/{run_id}")
-        self.commits.add({"run": run_id, "files": count})
+        lines = lines_of_files(feed, self.spark.read.parquet(stored), first, last)
+        self._clean(lines).write.parquet(f"{self.tables.root}/runs/{run_id}")
+        self.tables.publish(run_id, number, folders, {"loaded": _as_it_is, "runs": _as_it_is})
         return count
 
-    def read(self) -> DataFrame | None:
-        runs = self._runs()
-        if not runs:
-            return None
-        return self.spark.read.parquet(*[f"{self.root}/runs/{r}" for r in runs])
+    def read(self) -> DataFrame:
+        """The silver rows of all loaded files; none before the first run."""
+        silver = self.tables.frame("runs", self.tables.newest()[1].get("runs", []))
+        return self._clean(self.spark.createDataFrame([], FEED_SCHEMA)) if silver is None else silver
 
 
 class RecordKeyedSilver:
     """Silver keyed by RecordId: each merge inserts new records, updates restated ones, drops failing ones.
 
-    The state holds the latest landed version of every record seen, failing
-    ones included, so a re-merged older file can never bring back a superseded
-    version; the silver view cleans that state.
+    A merge only writes the latest landed version of the records in its own
+    files, failing ones included; reading picks the latest of those versions and
+    cleans it.  So a re-merged older file can never bring back a superseded
+    version, and merging folders leaves one version per record.
     """
 
     def __init__(self, spark: SparkSession, root: str, unit: str = MONEY_UNIT, rollup_labels=ROLLUP_LABELS):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.unit = unit
         self.rollup_labels = tuple(rollup_labels)
-        self.commits = _Commits(spark, root)
-
-    def _state(self) -> DataFrame | None:
-        last = self.commits.last()
-        return self.spark.read.parquet(f"{self.root}/state/{last['state']}") if last else None
-
-    def merged_files(self) -> DataFrame | None:
-        entries = self.commits.all()
-        if not entries:
-            return None
-        return self.spark.read.parquet(*[f"{self.root}/merged/{e['state']}" for e in entries])
+        self.tables = _Tables(spark, root)
 
     def merge(self, feed: DataFrame, files: DataFrame, max_files: int | None = None) -> int:
         """Merge up to ``max_files`` unmerged files, in delivery order; returns how many were merged."""
-        version = uuid.uuid4().hex
-        batch = _pending_files(files, self.merged_files(), max_files).select("SourceFile")
-        count = _write_batch(batch, f"{self.root}/merged/{version}")
+        run_id = uuid.uuid4().hex
+        number, folders = self.tables.newest()
+        merged = self.tables.frame("merged", folders.get("merged", []))
+        stored = f"{self.tables.root}/merged/{run_id}"
+        count, first, last = _store_batch(_pending_files(files, merged, max_files).select("SourceFile"), stored)
         if count == 0:
             return 0
-        batch = self.spark.read.parquet(f"{self.root}/merged/{version}")
-        incoming = land(feed_frame(feed).join(batch, "SourceFile", "left_semi").select(*feed_frame(feed).columns))
-        state = self._state()
-        combined = incoming if state is None else state.unionByName(incoming)
-        latest_versions(combined).write.parquet(f"{self.root}/state/{version}")
-        self.commits.add({"state": version, "files": count})
+        lines = lines_of_files(feed, self.spark.read.parquet(stored), first, last)
+        latest_versions(land(lines)).write.parquet(f"{self.tables.root}/versions/{run_id}")
+        self.tables.publish(run_id, number, folders, {"merged": _as_it_is, "versions": latest_versions})
         return count
 
-    def read(self) -> DataFrame | None:
+    def read(self) -> DataFrame:
         """The keyed silver table: the cleaned latest version of every record that passes."""
-        state = self._state()
-        if state is None:
-            return None
-        return clean(state, self.unit, self.rollup_labels)
+        versions = self.tables.frame("versions", self.tables.newest()[1].get("versions", []))
+        if versions is None:
+            versions = self.spark.createDataFrame([], FEED_SCHEMA)
+        return clean(latest_versions(versions), self.unit, self.rollup_labels)

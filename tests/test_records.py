@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lakemart.operators import records
 from lakemart.operators.clean import clean, land
-from lakemart.plans.incremental import IncrementalSilver, RecordKeyedSilver
+from lakemart.plans import incremental
+from lakemart.plans.incremental import IncrementalSilver, RecordKeyedSilver, lines_of_files
 from lakemart.plans.tables import raw_feed, silver, table
-from lakemart.sources.feed import FILES_SCHEMA
+from lakemart.sources.feed import FEED_SCHEMA, FILES_SCHEMA
 
 
 def _t(day):
@@ -88,6 +89,52 @@ def test_incremental_silver_equals_full_rebuild_after_a_stop(spark, small_dir, s
     assert IncrementalSilver(spark, root).run(feed, files) == 0
 
 
+def _feed(spark, lines):
+    """Made-up money lines: (record, file, day of delivery, value)."""
+    rows = [(r, "x", "PERU", "Fruit", "Million $", "2019", v, None, f, _t(day)) for r, f, day, v in lines]
+    return spark.createDataFrame(rows, FEED_SCHEMA)
+
+
+def test_a_merge_writes_only_its_own_records_and_folders_are_merged(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGE_FOLDERS", 2)
+    lines = [(1, "a", 1, "1"), (2, "a", 1, "2"), (3, "a", 1, "3"), (2, "b", 2, "5"), (3, "c", 3, "none"), (4, "d", 4, "7")]
+    feed = _feed(spark, lines)
+    files = spark.createDataFrame([(f, _t(d), "UTF-8", "h", None) for d, f in enumerate("abcd", 1)], FILES_SCHEMA)
+    keyed = RecordKeyedSilver(spark, os.path.join(scratch, "keyed"))
+    assert keyed.read().count() == 0 and keyed.read().columns == feed.columns
+    written = []
+    publish = keyed.tables.publish
+
+    def watched(run, *rest):
+        written.append(spark.read.parquet(os.path.join(scratch, "keyed", "versions", run)).count())
+        publish(run, *rest)
+
+    monkeypatch.setattr(keyed.tables, "publish", watched)
+    while keyed.merge(feed, files, max_files=1):
+        pass
+    assert written == [3, 1, 1, 1]
+    number, folders = keyed.tables.newest()
+    assert number == 4 and [level for level, _ in folders["versions"]] == [2]
+    assert {r.RecordId: r.FoodValue for r in keyed.read().collect()} == {1: 1.0, 2: 5.0, 4: 7.0}
+
+
+def test_a_load_reads_row_groups_of_its_files_only_and_skips_empty_markers(spark, scratch):
+    path = os.path.join(scratch, "feed")
+    _feed(spark, [(1, "a", 1, "1"), (2, "b", 2, "2")]).write.parquet(path)
+    feed = spark.read.parquet(path)
+    files = spark.createDataFrame([("a", _t(1), "UTF-8", "h", None), ("b", _t(2), "UTF-8", "h", None)], FILES_SCHEMA)
+    plan = lines_of_files(feed, files.select("SourceFile"), "a", "b")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(SourceFile,a)" in plan and "LessThanOrEqual(SourceFile,b)" in plan
+    root = os.path.join(scratch, "load")
+    loader = IncrementalSilver(spark, root)
+    assert loader.read().count() == 0
+    assert loader.run(feed, files, max_files=1) == 1
+    open(os.path.join(root, "commits", "0000000002"), "w").close()
+    assert [r.RecordId for r in loader.read().collect()] == [1]
+    assert loader.run(feed, files) == 1
+    assert sorted(r.RecordId for r in loader.read().collect()) == [1, 2]
+
+
 def test_dedup_is_idempotent(spark, odd_dir):
     feed = raw_feed(spark, odd_dir)
     once = records.dedup_lines(feed)
