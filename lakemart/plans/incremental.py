@@ -98,9 +98,9 @@ def lines_of_files(feed: DataFrame, files: DataFrame, first: str | None, last: s
 
     The bounds reach the scan, which skips row groups (or partitions) of other files.
     """
-    return feed_frame(feed).where(F.col("SourceFile").between(first, last)).join(files, "SourceFile", "left_semi").select(
-        *feed_frame(feed).columns
-    )
+    lines = feed_frame(feed)
+    named = lines.where(F.col("SourceFile").between(first, last)).join(files, "SourceFile", "left_semi")
+    return named.select(*lines.columns)
 
 
 class IncrementalSilver:
