@@ -221,9 +221,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, reach: int = 2) ->
 
     Documents whose fingerprints differ in at most ``reach`` bits are linked,
     and groups hold all that links connect.  ``component_id`` is the group's
-    smallest doc_id (null if it has none).  Null and empty texts have
-    fingerprint zero.  Columns: doc_id, fingerprint (signed 64-bit),
-    component_id, text_hash; other columns of ``docs`` are not read.
+    smallest doc_id (null if it has none); groups may share it where ids are
+    missing or repeat, so ``root``, a fingerprint of the group, tells them apart.
+    Null and empty texts have fingerprint zero.  Columns: doc_id, fingerprint
+    (signed 64-bit), component_id, text_hash, root; other columns of ``docs``
+    are not read.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -243,14 +245,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, reach: int = 2) ->
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = grouped.join(smallest, "root").select("fingerprint", "component_id")
-    return signed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_hash")
+    groups = grouped.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return signed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_hash", "root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, reach: int = 2) -> DataFrame:
     """One document of each group, with all its columns: the one with the smallest doc_id."""
     found = near_duplicates(docs, shingle_words, reach)
-    first = found.groupBy("component_id").agg(
+    first = found.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_hash"))).alias("first")
     )
     return keep_rows(docs, first.select("first.doc_id", "first.text_hash"))

@@ -127,6 +127,14 @@ def test_near_duplicate_groups_and_fingerprints(docs):
     assert kept.columns == docs.columns and {r[0] for r in kept.select("doc_id").collect()} - {None} == set(group.values())
 
 
+def test_one_document_of_each_group_stays_where_ids_are_missing_or_repeat(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(WORDS, k=40)) for _ in range(6)]
+    rows = [(None, t) for t in texts[:3]] + [(1, t) for t in texts[3:]] + [(2, texts[3]), (3, texts[4]), (None, texts[0])]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[:6], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(k, k + 1) for k in range(-20, 40)] + [(100, 101)], "node bigint, root bigint")
     assert {r["node"]: r["root"] for r in near_dedup.components(chain).collect()} == {
