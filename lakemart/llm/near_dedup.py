@@ -235,8 +235,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, reach: int = 2) ->
     )
     distinct = stored(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     total = distinct.count()
-    share = min(1.0, SAMPLE_FINGERPRINTS / max(1, total))
-    sample = distinct if share == 1 else distinct.where(F.xxhash64("fingerprint") % 1_000_000 < int(share * 1_000_000))
+    # hashing draws about the wanted number, so half the bound leaves room; a sixteenth still gives a shard 512
+    wanted = min(SAMPLE_FINGERPRINTS // 2, total // 16)
+    sample = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(1, total))) < wanted)
     sample = np.array([r[0] for r in sample.select("fingerprint").collect()], np.int64).view(np.uint64)
     tree = fit_tree(np.sort(sample), max(1, min(-(-total // SHARD_FINGERPRINTS), SAMPLE_FINGERPRINTS // 16)))
     dealt = distinct.select("fingerprint").mapInArrow(_deal(tree, reach), "shard int, fingerprint bigint, home boolean")

@@ -135,6 +135,16 @@ def test_one_document_of_each_group_stays_where_ids_are_missing_or_repeat(spark)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[:6], key=str)
 
 
+@pytest.mark.parametrize("bound", [64, 1 << 17])
+def test_the_tree_is_fitted_to_a_small_part_of_the_fingerprints(spark, monkeypatch, bound):
+    samples, fit_tree = [], near_dedup.fit_tree
+    monkeypatch.setattr(near_dedup, "SAMPLE_FINGERPRINTS", bound)
+    monkeypatch.setattr(near_dedup, "fit_tree", lambda sample, shards: samples.append(len(sample)) or fit_tree(sample, shards))
+    texts = spark.range(4000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    assert near_dedup.near_duplicates(texts).count() == 4000
+    assert 0 < samples[0] <= min(bound, 400)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(k, k + 1) for k in range(-20, 40)] + [(100, 101)], "node bigint, root bigint")
     assert {r["node"]: r["root"] for r in near_dedup.components(chain).collect()} == {
