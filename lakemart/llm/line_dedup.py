@@ -4,6 +4,11 @@ Overlapping documents are found through the hashes of short runs of lines: each
 run leads from every document that has it to the earliest one, so a run shared
 by n documents gives n - 1 pairs however common it is.  Each pair is aligned by
 patience diff on line hashes, and the aligned blocks leave the later document.
+
+An alignment rises in both texts, so it cannot hold every copy of a repeated
+passage, nor passages in swapped order.  The shared runs themselves leave the
+later document too: every line of a passage lies in a run that starts or ends in
+it, so none stays, wherever the earlier documents have it.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from lakemart.llm.cluster import ship_package, stored
 from lakemart.llm.documents import text_hash
 
 LINES_DDL = "doc_id bigint, text_hash bigint, lines array<bigint>, words array<int>, runs array<bigint>"
+GONE_DDL = "later struct<doc_id:bigint,text_hash:bigint>, gone array<int>"
 
 
 def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -31,13 +37,27 @@ def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.array(hashes, np.uint64).view(np.int64), np.fromiter(map(len, words), np.int64, len(words))
 
 
-def run_hashes(lines: np.ndarray, words: np.ndarray, least_words: int) -> list[int]:
-    """For each line that starts one, the hash of the shortest run of lines with ``least_words`` words."""
-    upto = np.cumsum(words)
-    ends = np.searchsorted(upto, upto - words + least_words) + 1
-    starts = np.flatnonzero((ends <= len(lines)) & (words > 0))
-    digests = [xxhash.xxh64_intdigest(lines[a : ends[a]].tobytes()) for a in starts]
-    return np.array(digests, np.uint64).view(np.int64).tolist()
+def run_borders(words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First lines and ends of the shortest runs with ``least_words`` words that start, or end, at each line.
+
+    Of blank lines in a row, only the first starts a run and only the last ends one.
+    """
+    least_words = max(1, least_words)
+    upto = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    filled = np.concatenate([[True], np.asarray(words) > 0, [True]])
+    starts = np.flatnonzero(filled[1:-1] | filled[:-2])
+    ends = np.flatnonzero(filled[1:-1] | filled[2:]) + 1
+    starts = starts[upto[starts] + least_words <= upto[-1]]
+    ends = ends[upto[ends] >= least_words]
+    first = np.concatenate([starts, np.searchsorted(upto, upto[ends] - least_words, "right") - 1])
+    end = np.concatenate([np.searchsorted(upto, upto[starts] + least_words), ends])
+    return np.divmod(np.unique(first * len(upto) + end), len(upto))
+
+
+def run_hashes(lines: np.ndarray, words: np.ndarray, least_words: int) -> np.ndarray:
+    """The hash of each run of ``run_borders``."""
+    digests = [xxhash.xxh64_intdigest(lines[a:b].tobytes()) for a, b in zip(*run_borders(words, least_words))]
+    return np.array(digests, np.uint64).view(np.int64)
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -85,9 +105,18 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
-def shared_lines(later: list[int], words: list[int], earlier: list[int], least_words: int) -> list[int]:
-    """Lines of the later text in aligned blocks of at least ``least_words`` words."""
-    found: list[int] = []
+def shared_lines(
+    later: list[int], words: list[int], earlier: list[int], shared_runs: list[int], least_words: int
+) -> list[int]:
+    """Lines of the later text in aligned blocks of at least ``least_words`` words, or in shared runs.
+
+    ``shared_runs`` are the places in ``run_borders`` of the runs that the earlier text has.
+    """
+    first, end = run_borders(np.array(words), least_words)
+    edges = np.zeros(len(words) + 1, np.int64)
+    np.add.at(edges, first[shared_runs], 1)
+    np.add.at(edges, end[shared_runs], -1)
+    found: list[int] = np.flatnonzero(np.cumsum(edges)).tolist()
     block: list[int] = []
     last = (-2, -2)
     for match in [*patience_matches(later, earlier), (-9, -9)]:
@@ -97,7 +126,7 @@ def shared_lines(later: list[int], words: list[int], earlier: list[int], least_w
             block = []
         block.append(match[0])
         last = match
-    return found
+    return sorted(set(found))
 
 
 def _hashed(least_words: int):
@@ -121,7 +150,7 @@ def _hashed(least_words: int):
 def _aligned(least_words: int):
     def run(batches):
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("lines", "words", "earlier_lines")]
+            columns = [batch.column(c).to_pylist() for c in ("lines", "words", "earlier_lines", "shared_runs")]
             gone = [shared_lines(*row, least_words) for row in zip(*columns)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("later"), pa.array(gone, pa.list_(pa.int32()))], names=["later", "gone"]
@@ -144,7 +173,8 @@ def drop_shared_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     """Every document without the passages that a document with a smaller doc_id has.
 
     A passage is a run of whole lines with at least ``least_words`` words
-    together.  Rows equal in doc_id and text count as one document and are
+    together, as it stands in both texts; it goes wherever and however often it
+    occurs.  Rows equal in doc_id and text count as one document and are
     treated alike; a null doc_id comes first.  Null texts stay null, and a text
     may become empty.  Columns: doc_id, text, removed_lines (positions from 0,
     rising).
@@ -154,14 +184,15 @@ def drop_shared_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", text_hash().alias("text_hash"))
     key = F.struct("doc_id", "text_hash")
     hashed = stored(texts.mapInArrow(_hashed(least_words), LINES_DDL), "line-hashes")
-    runs = hashed.select(key.alias("later"), F.explode("runs").alias("run"))
+    runs = hashed.select(key.alias("later"), F.posexplode("runs").alias("place", "run"))
     first = runs.groupBy("run").agg(F.min("later").alias("earlier"), F.max("later").alias("last")).where("earlier != last")
-    pairs = runs.join(first, "run").where("later != earlier").select("later", "earlier").distinct()
+    pairs = runs.join(first, "run").where("later != earlier")
+    pairs = pairs.groupBy("later", "earlier").agg(F.collect_set("place").alias("shared_runs"))
     lines = hashed.select(key.alias("key"), "lines", "words").dropDuplicates(["key"])
     earlier = lines.select(F.col("key").alias("earlier"), F.col("lines").alias("earlier_lines"))
     later = lines.withColumnRenamed("key", "later")
-    gone = pairs.join(earlier, "earlier").join(later, "later").select("later", "lines", "words", "earlier_lines")
-    gone = gone.mapInArrow(_aligned(least_words), "later struct<doc_id:bigint,text_hash:bigint>, gone array<int>")
+    gone = pairs.join(earlier, "earlier").join(later, "later").select("later", "lines", "words", "earlier_lines", "shared_runs")
+    gone = gone.mapInArrow(_aligned(least_words), GONE_DDL)
     gone = gone.groupBy("later").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("gone")))).alias("gone"))
     found = texts.select("doc_id", "text", key.alias("later")).join(gone, "later", "left")
     none = F.array().cast("array<int>")

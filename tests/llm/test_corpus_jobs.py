@@ -161,6 +161,31 @@ def test_shared_passages_leave_the_later_document(spark):
     assert found == {0: (texts[0], []), 1: ("other start\nown end", [1, 2, 3]), 2: (texts[2], []), 3: (None, []), 4: ("", [])}
 
 
+def test_repeated_and_swapped_passages_leave_every_later_document(spark):
+    rng, least_words = random.Random(7), 4
+    p, q = "one two\nthree four", "five six\n\nseven eight nine"
+    texts = [f"a\n{p}\nb\n{p}\nc\n{q}\nd", f"e\n{q}\nf\n{p}\ng\n{p}\nh\n{q}\ni"]
+    for _ in range(150):
+        lines = rng.choices(["", "k", "l m", "n o p", "q r", "s", "t u v w"], k=rng.randint(0, 9))
+        texts.append("\n".join(line for k, line in enumerate(lines) if line or lines[k - 1 : k] != [""]))
+
+    def blocks(text):
+        lines = text.split("\n")
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if sum(len(line.split()) for line in lines[a:b]) >= least_words:
+                    yield tuple(lines[a:b]), range(a, b)
+
+    seen, expected = set(), []
+    for text in texts:
+        expected.append(sorted({k for block, places in blocks(text) if block in seen for k in places}))
+        seen |= {block for block, _ in blocks(text)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in line_dedup.drop_shared_passages(docs, least_words).collect()}
+    assert found[1]["text"] == "e\nf\ng\nh\ni"
+    assert [found[k]["removed_lines"] for k in range(len(texts))] == expected
+
+
 def test_patience_matches_are_common_and_rising():
     rng = random.Random(2)
     for _ in range(300):
