@@ -20,6 +20,7 @@ from lakemart.llm import (
     pieces,
     quality,
     token_store,
+    vector_dedup,
     vector_search,
 )
 from lakemart.llm.cluster import stored
@@ -99,6 +100,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_search.top_k(vectors, k=10)
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding: cosine of 0.95 or more."""
+    return vector_dedup.near_duplicate_vectors(table(spark, tables_dir, "embeddings"), least_cosine=0.95)
+
+
 def _listed(spans: Column) -> Column:
     """Spans as kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
