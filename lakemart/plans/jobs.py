@@ -36,9 +36,11 @@ COUNTRY_MART_SCHEMA = "Country STRING, TotalValue_MillionUSD DOUBLE"
 YEARLY_EXPORT_SCHEMA = "YearNum INT, Country STRING, Category STRING, YearlyValue_MillionUSD DOUBLE"
 
 
-def ingest_bronze(spark: SparkSession, spec: PipelineSpec, source: DataFrame | str) -> Landing:
-    """Land the raw feed (CSV folder or loaded frame) as bronze CSV and report the lines read."""
-    landing = land_to_bronze(spark, source, spec.bronze)
+def ingest_bronze(
+    spark: SparkSession, spec: PipelineSpec, source: DataFrame | str, encoding: str = "utf-8"
+) -> Landing:
+    """Land the raw feed (folder of CSV files in ``encoding``, or a loaded frame) as bronze CSV; reports the lines read."""
+    landing = land_to_bronze(spark, source, spec.bronze, encoding)
     log.info("bronze: %d lines read into %s", landing.lines_read, spec.bronze)
     return landing
 
@@ -180,12 +182,22 @@ def publish_and_report(spark: SparkSession, spec: PipelineSpec) -> Publication:
     return Publication(report, top_five, summary)
 
 
-def refresh(spark: SparkSession, spec: PipelineSpec, source: DataFrame | str) -> Publication:
-    """Run every job in order, landing to publication; the first failure raises and stops the run."""
-    ingest_bronze(spark, spec, source)
+def refresh(
+    spark: SparkSession,
+    spec: PipelineSpec,
+    source: DataFrame | str,
+    encoding: str = "utf-8",
+    target: DocumentTarget | None = None,
+) -> Publication:
+    """Run every job in order, landing to publication; the first failure raises and stops the run.
+
+    ``encoding`` is the character set of the files in a ``source`` folder;
+    documents go to ``target`` if given, else to the collection of the spec.
+    """
+    ingest_bronze(spark, spec, source, encoding)
     build_silver(spark, spec)
     build_gold(spark, spec)
     export_country_csv(spark, spec)
     export_yearly_csv(spark, spec)
-    export_documents(spark, spec)
+    export_documents(spark, spec, target)
     return publish_and_report(spark, spec)

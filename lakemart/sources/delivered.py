@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakemart.sources.feed import FEED_SCHEMA, feed_frame
+from lakemart.sources.files import QUOTING
 
 # Charset names Spark's CSV reader accepts without session settings.
 UTF_8 = "UTF-8"
@@ -63,7 +64,8 @@ def read_delivered_files(
         reads_as = ISO_8859_1 if charset.lower() in ("windows-1252", "cp1252") else charset
         names = meta.where(F.col("Encoding") == charset).select("_file")
         lines = (
-            spark.read.option("header", True)
+            spark.read.options(**QUOTING)
+            .option("header", True)
             .option("enforceSchema", True)
             .option("multiLine", True)
             .option("encoding", reads_as)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from lakemart.operators.clean import FEED_COLUMNS, land
-from lakemart.sources.files import TIMESTAMP_FORMAT, read_csv, write_csv
+from lakemart.sources.files import QUOTING, TIMESTAMP_FORMAT, read_csv, write_csv
 
 FEED_SCHEMA = StructType(
     [StructField("RecordId", LongType())]
@@ -62,7 +62,8 @@ def read_feed_csv(spark: SparkSession, path: str, encoding: str = "utf-8") -> Da
     ``read_delivered_files``.
     """
     raw = (
-        spark.read.option("header", True)
+        spark.read.options(**QUOTING)
+        .option("header", True)
         .option("inferSchema", False)
         .option("multiLine", True)
         .option("encoding", encoding)
@@ -82,13 +83,16 @@ class Landing:
     lines_read: int
 
 
-def land_to_bronze(spark: SparkSession, source: DataFrame | str, bronze_path: str) -> Landing:
+def land_to_bronze(
+    spark: SparkSession, source: DataFrame | str, bronze_path: str, encoding: str = "utf-8"
+) -> Landing:
     """Land the feed as a bronze CSV copy, replacing the previous copy, and count the lines.
 
-    ``source`` is a folder of delivered CSV files or an already loaded feed.  The
-    count is observed on the write itself, so the feed is scanned once.
+    ``source`` is a folder of delivered CSV files in ``encoding`` or an already
+    loaded feed.  The count is observed on the write itself, so the feed is
+    scanned once.
     """
-    raw = read_feed_csv(spark, source) if isinstance(source, str) else feed_frame(source)
+    raw = read_feed_csv(spark, source, encoding) if isinstance(source, str) else feed_frame(source)
     seen = Observation("bronze_lines")
     landed = land(raw).observe(seen, F.count(F.lit(1)).alias("lines"))
     write_csv(landed, bronze_path)
@@ -99,5 +103,5 @@ def land_to_bronze(spark: SparkSession, source: DataFrame | str, bronze_path: st
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The bronze copy: the feed's columns with their types, any others as text."""
     known = {f.name: f for f in FEED_SCHEMA.fields}
-    names = spark.read.option("header", True).csv(bronze_path).columns or FEED_SCHEMA.names
+    names = spark.read.options(**QUOTING).option("header", True).csv(bronze_path).columns or FEED_SCHEMA.names
     return read_csv(spark, bronze_path, schema=StructType([known.get(n, StructField(n, StringType())) for n in names]))

@@ -13,6 +13,10 @@ from lakemart.sources import fs
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+# Quotes within a quoted value are doubled; a backslash is a character like any other.
+QUOTING = {"quote": '"', "escape": '"'}
+
+
 def read_csv(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -21,7 +25,8 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header; an explicit schema avoids the inference pass."""
     reader = (
-        spark.read.option("header", True)
+        spark.read.options(**QUOTING)
+        .option("header", True)
         .option("multiLine", True)
         .option("encoding", encoding)
         .option("timestampFormat", TIMESTAMP_FORMAT)
@@ -45,6 +50,7 @@ def write_csv(df: DataFrame, path: str, most_rows: int = MOST_ROWS_A_PART) -> No
     """Replace a folder with CSV parts of at most ``most_rows`` rows (0: no limit), each with a header."""
     (
         df.write.mode("overwrite")
+        .options(**QUOTING)
         .option("header", True)
         .option("maxRecordsPerFile", most_rows)
         .option("timestampFormat", TIMESTAMP_FORMAT)

@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from lakemart.plans import jobs
 from lakemart.sources.delivered import read_delivered_files
-from lakemart.sources.feed import FILES_SCHEMA
+from lakemart.sources.documents import DocumentCollection
+from lakemart.sources.feed import FILES_SCHEMA, land_to_bronze, read_feed_csv
+from lakemart.sources.files import read_csv
+from lakemart.spec import PipelineSpec
 
 
 def _write(root, name, charset, text):
@@ -37,3 +41,30 @@ def test_each_file_is_read_with_its_charset_and_header(spark, scratch):
     assert (got[4].Country, got[4].Commodity, got[4].FoodValue) == ("ŽELA", "“Quoted” – dash €", "4")
     assert {r.SourceFile for r in got.values()} == {"a.csv", "b.csv", "c.csv"}
     assert all(r.DeliveredAt == when for r in got.values())
+
+
+def test_doubled_quotes_commas_and_line_breaks_survive(spark, scratch):
+    line = '1,"Cheese ""blue"", soft",FRANCE,"first\nsecond"\n2,back\\slash,"PERU",\n'
+    header = "RecordId,Commodity,Country,Notes"
+    want = [(1, 'Cheese "blue", soft', "FRANCE", "first\nsecond"), (2, "back\\slash", "PERU", None)]
+    root = os.path.join(scratch, "files")
+    _write(root, "a.csv", "utf-8", f"{header}\n{line}")
+    files = spark.createDataFrame([("a.csv", dt.datetime(2020, 1, 1), "UTF-8", header, None)], FILES_SCHEMA)
+    folder = os.path.join(root, "SourceFile=a.csv")
+    for lines in (
+        read_delivered_files(spark, root, files),
+        read_feed_csv(spark, folder),
+        read_csv(spark, folder),
+        land_to_bronze(spark, folder, os.path.join(scratch, "bronze")).bronze,
+    ):
+        got = lines.select("RecordId", "Commodity", "Country", "Notes").orderBy("RecordId").collect()
+        assert [tuple(r) for r in got] == want
+
+
+def test_a_refresh_reads_another_charset_and_fills_the_given_store(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    _write(folder, "a.csv", "latin-1", "RecordId,Country,UOM,YearNum,FoodValue\n1,C\u00f4te,Million $,2020,1.5\n")
+    spec = PipelineSpec.under(os.path.join(scratch, "lake"))
+    store = DocumentCollection(spark, os.path.join(scratch, "store"))
+    jobs.refresh(spark, spec, folder, encoding="ISO-8859-1", target=store)
+    assert [(r.Country, r.TotalValue_MillionUSD) for r in store.read().collect()] == [("C\u00d4TE", 1.5)]

@@ -35,6 +35,17 @@ def test_every_column_of_every_file_is_read(spark):
     assert rows[3].Country == "Per\ufffd" and rows[3].TariffCode is None and rows[3].FoodValue == "2"
 
 
+def test_headers_are_read_like_the_lines(spark):
+    rows = [
+        ("a", DAY, "UTF-8", bytearray('\ufeffRecordId,A\u00f1o,"Port, district"\n1,2020,Lima\n'.encode())),
+        ("b", DAY, None, bytearray('"Say ""when""",RecordId\r\n\u00e9,2\r\n'.encode())),
+    ]
+    files = spark.createDataFrame(rows, "SourceFile string, DeliveredAt timestamp, Encoding string, Content binary")
+    got = {r["RecordId"]: r for r in read_raw_files(files).collect()}
+    assert (got[1]["A\u00f1o"], got[1]["Port, district"]) == ("2020", "Lima")
+    assert got[2]['Say "when"'] == "\u00e9"
+
+
 def test_excluded_labels_of_any_column_stay_out_of_silver(spark, scratch):
     def commodities(**settings):
         spec = PipelineSpec.under(scratch, **settings)
@@ -45,7 +56,7 @@ def test_excluded_labels_of_any_column_stay_out_of_silver(spark, scratch):
 
 
 def test_bronze_keeps_line_breaks_and_other_columns(spark, scratch):
-    texts = ["one\ntwo", "one\r\ntwo", 'a "b", c', "plain"]
+    texts = ["one\ntwo", "one\r\ntwo", 'a "b", c', "plain", 'ends with "', "back\\slash\\", '\\"', '"']
     feed = spark.createDataFrame([(k, t, f"0{k}") for k, t in enumerate(texts)], "RecordId long, Notes string, Port string")
     landing = land_to_bronze(spark, feed, f"{scratch}/bronze")
     assert landing.lines_read == len(texts)
