@@ -23,7 +23,7 @@ from lakemart.operators.marts import (
     total_by_year_country_category,
 )
 from lakemart.operators.ranking import top_k, top_k_report
-from lakemart.sources.catalog import ensure_database, read_table, register_table, sync_table
+from lakemart.sources.catalog import ensure_database, publish_table
 from lakemart.sources.document_store import DocumentTarget
 from lakemart.sources.documents import DocumentCollection
 from lakemart.sources.feed import Landing, feed_frame, land_to_bronze, read_bronze
@@ -154,18 +154,12 @@ class Publication:
 
 
 def publish_country_table(spark: SparkSession, spec: PipelineSpec) -> DataFrame:
-    """Declare the country mart as an external table and refresh its file listing."""
+    """Publish the stored country mart as a table; who reads the table meanwhile still gets the earlier mart."""
     ensure_database(spark, spec.database, spec.database_location)
-    register_table(
-        spark,
-        spec.qualified_table,
-        spec.gold_by_country,
-        COUNTRY_MART_SCHEMA,
-        replace=True,
-        properties=spec.table_properties,
+    mart = read_parquet(spark, spec.gold_by_country)
+    return publish_table(
+        spark, mart, spec.qualified_table, spec.published, COUNTRY_MART_SCHEMA, spec.table_properties
     )
-    sync_table(spark, spec.qualified_table)
-    return read_table(spark, spec.qualified_table)
 
 
 def publish_and_report(spark: SparkSession, spec: PipelineSpec) -> Publication:

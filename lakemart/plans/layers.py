@@ -134,6 +134,25 @@ def publish_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.publish_and_report(spark, spec).report
 
 
+def before_last_day(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines delivered before the last delivery day (UTC), and those of that day."""
+    day = F.floor(F.unix_micros("DeliveredAt") / 86_400_000_000)
+    last = lines.agg(F.max(day)).first()[0]
+    return lines.where(day < F.lit(last)), lines.where(day == F.lit(last))
+
+
+def publish_without_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the country mart twice, and return what a reader from before and one from after the switch get."""
+    spec = run_spec(spark, "publish-twice")
+    feed = raw_feed(spark, tables_dir)
+    readers = []
+    for lines, reader in ((before_last_day(feed)[0], "before"), (feed, "after")):
+        jobs.build_silver(spark, spec, source=lines)
+        jobs.build_gold(spark, spec)
+        readers.append(jobs.publish_country_table(spark, spec).select(F.lit(reader).alias("Reader"), "*"))
+    return readers[0].unionByName(readers[1])
+
+
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole refresh, landing to publication, and return the published report."""
     spec = run_spec(spark, "refresh")
@@ -178,6 +197,13 @@ BRONZE_ROWS_SQL = LANDED_FEED_SQL
 SILVER_ROWS_SQL = _SILVER_ROWS_SQL
 COUNTRY_MART_SQL = COUNTRY_TOTALS_SQL
 
+_LAST_DAY_SQL = "(SELECT max(CAST(DeliveredAt AT TIME ZONE 'UTC' AS DATE)) FROM import_feed)"
+BEFORE_LAST_DAY_SQL = f"(SELECT * FROM import_feed WHERE CAST(DeliveredAt AT TIME ZONE 'UTC' AS DATE) < {_LAST_DAY_SQL})"
+
+MARTS_OF_BOTH_READERS_SQL = f"""
+WITH earlier AS (WITH {feed_ctes(BEFORE_LAST_DAY_SQL)}, {COUNTRY_MART_CTE} SELECT * FROM country_mart)
+SELECT 'before' AS Reader, * FROM earlier UNION ALL SELECT 'after', * FROM ({COUNTRY_MART_SQL})"""
+
 YEAR_CATEGORY_MART_SQL = f"""WITH {feed_ctes()}
 SELECT YearNum, Category, {sql_round(sql_sum('FoodValue'))} AS YearlyValue_MillionUSD
 FROM silver GROUP BY YearNum, Category"""

@@ -35,6 +35,7 @@ class PipelineSpec:
     yearly_export: str
     documents: str
     quarantine: str
+    published: str
     database: str = "usda_food"
     table: str = "imports_by_country"
     database_location: str | None = None
@@ -59,6 +60,7 @@ class PipelineSpec:
             yearly_export=f"{root}/exports/imports_by_year_country_category_csv",
             documents=f"{root}/documents/imports_by_country",
             quarantine=f"{root}/silver/food_imports_quarantine",
+            published=f"{root}/catalog/imports_by_country",
             database_location=f"{root}/catalog/usda_food.db",
         )
         layout.update(overrides)

@@ -34,6 +34,8 @@ def _norm(v, digits: int):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, bool):

@@ -17,6 +17,7 @@ CASES = [
     ("country_csv", layers.export_country_csv, layers.COUNTRY_MART_SQL),
     ("yearly_csv", layers.export_yearly_csv, layers.YEARLY_EXPORT_SQL),
     ("publish", layers.publish_and_report, layers.PUBLISHED_REPORT_SQL),
+    ("publish_twice", layers.publish_without_gap, layers.MARTS_OF_BOTH_READERS_SQL),
     ("refresh", layers.refresh_all, layers.PUBLISHED_REPORT_SQL),
     ("unpublish", layers.unpublish_country_table, layers.COUNTRY_MART_SQL),
     ("silver_by_year", layers.partitioned_silver_table, layers.SILVER_ROWS_SQL),
@@ -54,6 +55,7 @@ CASES = [
     ("headers", quality.validate_feed_headers, quality.HEADER_CHECK_SQL),
     ("dedup", records.dedup_feed_lines, records.DISTINCT_LINES_SQL),
     ("latest", records.latest_record_versions, records.LATEST_VERSIONS_SQL),
+    ("histories", records.publish_record_histories, records.RECORD_HISTORIES_SQL),
     ("revisions", records.restatement_changes, records.REVISIONS_SQL),
     ("chains", records.delivery_replacement_chains, records.REPLACEMENT_CHAINS_SQL),
     ("restated_totals", records.restated_country_totals, records.RESTATED_COUNTRY_TOTALS_SQL),
