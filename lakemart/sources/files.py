@@ -65,9 +65,12 @@ def write_parquet(
     path: str,
     compression: str = "snappy",
     partition_by: Sequence[str] | None = None,
+    only_written: bool = False,
 ) -> None:
     """Replace a folder with Parquet files, optionally partitioned.
 
+    With ``only_written``, partitions that get no rows stay as they are.
+
     Before a partitioned write the rows are rebalanced by the partition
     columns, so each partition folder gets a few well-sized files instead of
     one small file per task; adaptive execution splits a partition value that
@@ -78,6 +81,8 @@ def write_parquet(
     writer = df.write.mode("overwrite").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if only_written:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
