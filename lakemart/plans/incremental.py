@@ -1,22 +1,16 @@
 """Incremental loads that survive restarts: an append-only silver and a record-keyed silver.
 
-Both keep tables as lists of Parquet folders, and each run adds one folder to
-every table.  A run writes everything it produces into folders no reader looks
-at yet, then creates the next numbered commit marker; the marker is the single
-step that publishes the run.  A run that stops before its marker leaves nothing
-visible, and the next run redoes its files whole.  Which files a run takes is
-decided by anti-joins on file names, so the driver never holds the file list.
-
-A marker lists all folders of all tables, so only the newest one is ever read.
-Folders of one level are merged into one of the next as they add up: after n
-runs a table has about log(n) folders, and a row was written about log(n) times.
+A run writes the rows of the files it takes as one partition, ``run=<id>``, of a
+Parquet table, and then their names as one file of a second table.  Rows count
+only if their run has its names there, so a run that stops leaves nothing visible
+and the next one takes its files whole.  Which files a run takes is decided by
+an anti-join on file names, so the driver never holds the file list.  One loader
+writes at a time.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,51 +21,6 @@ from lakemart.sources import fs
 from lakemart.sources.feed import FEED_SCHEMA, feed_frame
 from lakemart.spec import MONEY_UNIT, ROLLUP_LABELS
 
-# So many folders of one level are merged into one of the next.
-MERGE_FOLDERS = 8
-
-Folders = list[list]  # [level, folder name], levels never rising
-
-
-class _Tables:
-    """Tables under one root that grow by a folder per run and are published together."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def newest(self) -> tuple[int, dict[str, Folders]]:
-        """The last marker's number and the folders of each table; a marker without content never became one."""
-        names = [n for n in fs.list_names(self.spark, f"{self.root}/commits") if n.isdigit()]
-        texts = (fs.read_text(self.spark, f"{self.root}/commits/{n}") for n in reversed(names))
-        return int(names[-1]) if names else 0, json.loads(next(filter(None, texts), "{}"))
-
-    def frame(self, name: str, folders: Folders) -> DataFrame | None:
-        """A table's rows; runs may differ in the columns they carry beyond the standard ones."""
-        if not folders:
-            return None
-        return self.spark.read.option("mergeSchema", True).parquet(*[f"{self.root}/{name}/{f}" for _, f in folders])
-
-    def _merged(self, name: str, folders: Folders, merge: Callable[[DataFrame], DataFrame]) -> Folders:
-        while len(folders) >= MERGE_FOLDERS and folders[-MERGE_FOLDERS][0] == folders[-1][0]:
-            together = uuid.uuid4().hex
-            rows = merge(self.frame(name, folders[-MERGE_FOLDERS:]))
-            rows.write.parquet(f"{self.root}/{name}/{together}")
-            folders = [*folders[:-MERGE_FOLDERS], [folders[-1][0] + 1, together]]
-        return folders
-
-    def publish(
-        self, run: str, number: int, folders: dict[str, Folders], merges: dict[str, Callable[[DataFrame], DataFrame]]
-    ) -> None:
-        """Add the run's folder to each table in ``merges``, on top of what ``newest`` returned before the run."""
-        entry = {name: self._merged(name, [*folders.get(name, []), [0, run]], how) for name, how in merges.items()}
-        if not fs.write_text(self.spark, f"{self.root}/commits/{number + 1:010d}", json.dumps(entry)):
-            raise RuntimeError(f"another run committed to {self.root} concurrently")
-
-
-def _as_it_is(rows: DataFrame) -> DataFrame:
-    return rows
-
 
 def _pending_files(files: DataFrame, done: DataFrame | None, max_files: int | None) -> DataFrame:
     """Files not yet processed, earliest delivery first (ties by name), at most ``max_files``."""
@@ -103,70 +52,86 @@ def lines_of_files(feed: DataFrame, files: DataFrame, first: str | None, last: s
     return named.select(*lines.columns)
 
 
-class IncrementalSilver:
-    """Silver built by appending the cleaned lines of newly delivered files, each file exactly once."""
+class _Loader:
+    """Takes delivered files in, each exactly once, and keeps what ``_prepare`` makes of their lines."""
 
     def __init__(self, spark: SparkSession, root: str, unit: str = MONEY_UNIT, rollup_labels=ROLLUP_LABELS):
         self.spark = spark
+        self.root = root.rstrip("/")
         self.unit = unit
         self.rollup_labels = tuple(rollup_labels)
-        self.tables = _Tables(spark, root)
 
     def _clean(self, lines: DataFrame) -> DataFrame:
         return clean(land(lines), self.unit, self.rollup_labels).select(*lines.columns)
 
+    def _prepare(self, lines: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def _table(self, name: str) -> DataFrame | None:
+        """A table's rows; runs may differ in the columns they carry beyond the standard ones."""
+        path = f"{self.root}/{name}"
+        return self.spark.read.option("mergeSchema", True).parquet(path) if fs.data_files(self.spark, path) else None
+
+    def _keep(self, run: str, rows: DataFrame, files: DataFrame) -> None:
+        """Write a run's rows, then publish them with the names of their files."""
+        rows.write.parquet(f"{self.root}/rows/run={run}")
+        files.repartition(1).write.parquet(f"{self.root}/files/run={run}")
+
     def run(self, feed: DataFrame, files: DataFrame, max_files: int | None = None) -> int:
-        """Load the lines of up to ``max_files`` unloaded files; returns how many files were loaded."""
-        run_id = uuid.uuid4().hex
-        number, folders = self.tables.newest()
-        loaded = self.tables.frame("loaded", folders.get("loaded", []))
-        stored = f"{self.tables.root}/loaded/{run_id}"
-        count, first, last = _store_batch(_pending_files(files, loaded, max_files).select("SourceFile"), stored)
-        if count == 0:
-            return 0
-        lines = lines_of_files(feed, self.spark.read.parquet(stored), first, last)
-        self._clean(lines).write.parquet(f"{self.tables.root}/runs/{run_id}")
-        self.tables.publish(run_id, number, folders, {"loaded": _as_it_is, "runs": _as_it_is})
+        """Take in up to ``max_files`` files not taken yet, in delivery order; returns how many there were."""
+        run = f"r{uuid.uuid4().hex}"
+        names = f"{self.root}/batches/{run}"
+        count, first, last = _store_batch(
+            _pending_files(files, self._table("files"), max_files).select("SourceFile"), names
+        )
+        if count:
+            batch = self.spark.read.parquet(names)
+            self._keep(run, self._prepare(lines_of_files(feed, batch, first, last)), batch)
         return count
 
+    def _rows(self) -> DataFrame:
+        """What all finished runs kept."""
+        rows, files = self._table("rows"), self._table("files")
+        if files is None:
+            return self._prepare(self.spark.createDataFrame([], FEED_SCHEMA))
+        return rows.join(files.select("run").distinct(), "run", "left_semi").drop("run")
+
+    def copy_to(self, root: str) -> "_Loader":
+        """Write everything to a new place as one run, for when many runs have left many small files."""
+        copy = type(self)(self.spark, root, self.unit, self.rollup_labels)
+        files = self._table("files")
+        if files is not None:
+            copy._keep(f"r{uuid.uuid4().hex}", self._merged(self._rows()), files.select("SourceFile"))
+        return copy
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class IncrementalSilver(_Loader):
+    """Silver built by appending the cleaned lines of newly delivered files, each file exactly once."""
+
+    def _prepare(self, lines: DataFrame) -> DataFrame:
+        return self._clean(lines)
+
     def read(self) -> DataFrame:
         """The silver rows of all loaded files; none before the first run."""
-        silver = self.tables.frame("runs", self.tables.newest()[1].get("runs", []))
-        return self._clean(self.spark.createDataFrame([], FEED_SCHEMA)) if silver is None else silver
+        return self._rows()
 
 
-class RecordKeyedSilver:
-    """Silver keyed by RecordId: each merge inserts new records, updates restated ones, drops failing ones.
+class RecordKeyedSilver(_Loader):
+    """Silver keyed by RecordId: new records come in, restated ones are updated, failing ones are dropped.
 
-    A merge only writes the latest landed version of the records in its own
-    files, failing ones included; reading picks the latest of those versions and
-    cleans it.  So a re-merged older file can never bring back a superseded
-    version, and merging folders leaves one version per record.
+    A run only writes the latest landed version of the records in its own files,
+    failing ones included; reading picks the latest of those versions and cleans
+    it.  So an older file taken in late never brings back a superseded version.
     """
 
-    def __init__(self, spark: SparkSession, root: str, unit: str = MONEY_UNIT, rollup_labels=ROLLUP_LABELS):
-        self.spark = spark
-        self.unit = unit
-        self.rollup_labels = tuple(rollup_labels)
-        self.tables = _Tables(spark, root)
-
-    def merge(self, feed: DataFrame, files: DataFrame, max_files: int | None = None) -> int:
-        """Merge up to ``max_files`` unmerged files, in delivery order; returns how many were merged."""
-        run_id = uuid.uuid4().hex
-        number, folders = self.tables.newest()
-        merged = self.tables.frame("merged", folders.get("merged", []))
-        stored = f"{self.tables.root}/merged/{run_id}"
-        count, first, last = _store_batch(_pending_files(files, merged, max_files).select("SourceFile"), stored)
-        if count == 0:
-            return 0
-        lines = lines_of_files(feed, self.spark.read.parquet(stored), first, last)
-        latest_versions(land(lines)).write.parquet(f"{self.tables.root}/versions/{run_id}")
-        self.tables.publish(run_id, number, folders, {"merged": _as_it_is, "versions": latest_versions})
-        return count
+    def _prepare(self, lines: DataFrame) -> DataFrame:
+        return latest_versions(land(lines))
+
+    _merged = staticmethod(latest_versions)
 
     def read(self) -> DataFrame:
         """The keyed silver table: the cleaned latest version of every record that passes."""
-        versions = self.tables.frame("versions", self.tables.newest()[1].get("versions", []))
-        if versions is None:
-            versions = self.spark.createDataFrame([], FEED_SCHEMA)
-        return clean(latest_versions(versions), self.unit, self.rollup_labels)
+        return self._clean(latest_versions(self._rows()))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lakemart.operators import records
 from lakemart.operators.clean import clean, land
-from lakemart.plans import incremental
 from lakemart.plans.incremental import IncrementalSilver, RecordKeyedSilver, lines_of_files
 from lakemart.plans.tables import raw_feed, silver, table
 from lakemart.sources.feed import FEED_SCHEMA, FILES_SCHEMA
@@ -59,9 +58,9 @@ def test_keyed_silver_ignores_grouping_and_remerges(spark, small_dir, scratch):
     feed = raw_feed(spark, small_dir)
     files = table(spark, small_dir, "feed_files")
     one = RecordKeyedSilver(spark, os.path.join(scratch, "one"))
-    one.merge(feed, files)
+    one.run(feed, files)
     per_file = RecordKeyedSilver(spark, os.path.join(scratch, "per_file"))
-    while per_file.merge(feed, files, max_files=1):
+    while per_file.run(feed, files, max_files=1):
         pass
     a, b = one.read(), per_file.read()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -69,7 +68,7 @@ def test_keyed_silver_ignores_grouping_and_remerges(spark, small_dir, scratch):
     assert a.exceptAll(expected).count() == 0 and expected.exceptAll(a).count() == 0
     assert a.groupBy("RecordId").count().where("count > 1").count() == 0
     # merging nothing new changes nothing
-    assert one.merge(feed, files) == 0
+    assert one.run(feed, files) == 0
 
 
 def test_incremental_silver_equals_full_rebuild_after_a_stop(spark, small_dir, scratch):
@@ -79,8 +78,8 @@ def test_incremental_silver_equals_full_rebuild_after_a_stop(spark, small_dir, s
     loader = IncrementalSilver(spark, root)
     loader.run(feed, files, max_files=2)
     # a run that stopped before committing: its output is never read
-    orphan = feed.limit(5)
-    orphan.write.parquet(os.path.join(root, "runs", "stopped-run"))
+    orphan = silver(spark, small_dir).limit(5)
+    orphan.write.parquet(os.path.join(root, "rows", "run=stopped"))
     while IncrementalSilver(spark, root).run(feed, files, max_files=2):
         pass
     got = IncrementalSilver(spark, root).read()
@@ -95,30 +94,24 @@ def _feed(spark, lines):
     return spark.createDataFrame(rows, FEED_SCHEMA)
 
 
-def test_a_merge_writes_only_its_own_records_and_folders_are_merged(spark, scratch, monkeypatch):
-    monkeypatch.setattr(incremental, "MERGE_FOLDERS", 2)
+def test_a_run_writes_only_its_own_records(spark, scratch):
     lines = [(1, "a", 1, "1"), (2, "a", 1, "2"), (3, "a", 1, "3"), (2, "b", 2, "5"), (3, "c", 3, "none"), (4, "d", 4, "7")]
     feed = _feed(spark, lines)
     files = spark.createDataFrame([(f, _t(d), "UTF-8", "h", None) for d, f in enumerate("abcd", 1)], FILES_SCHEMA)
     keyed = RecordKeyedSilver(spark, os.path.join(scratch, "keyed"))
     assert keyed.read().count() == 0 and keyed.read().columns == feed.columns
-    written = []
-    publish = keyed.tables.publish
-
-    def watched(run, *rest):
-        written.append(spark.read.parquet(os.path.join(scratch, "keyed", "versions", run)).count())
-        publish(run, *rest)
-
-    monkeypatch.setattr(keyed.tables, "publish", watched)
-    while keyed.merge(feed, files, max_files=1):
+    while keyed.run(feed, files, max_files=1):
         pass
-    assert written == [3, 1, 1, 1]
-    number, folders = keyed.tables.newest()
-    assert number == 4 and [level for level, _ in folders["versions"]] == [2]
-    assert {r.RecordId: r.FoodValue for r in keyed.read().collect()} == {1: 1.0, 2: 5.0, 4: 7.0}
+    per_run = spark.read.parquet(os.path.join(scratch, "keyed", "rows")).groupBy("run").count()
+    assert sorted(r["count"] for r in per_run.collect()) == [1, 1, 1, 3]
+    copy = keyed.copy_to(os.path.join(scratch, "copy"))
+    assert spark.read.parquet(os.path.join(scratch, "copy", "rows")).count() == 4
+    assert copy.run(feed, files) == 0
+    for silver_rows in (keyed.read(), copy.read()):
+        assert {r.RecordId: r.FoodValue for r in silver_rows.collect()} == {1: 1.0, 2: 5.0, 4: 7.0}
 
 
-def test_a_load_reads_row_groups_of_its_files_only_and_skips_empty_markers(spark, scratch):
+def test_a_load_reads_row_groups_of_its_files_only(spark, scratch):
     path = os.path.join(scratch, "feed")
     _feed(spark, [(1, "a", 1, "1"), (2, "b", 2, "2")]).write.parquet(path)
     feed = spark.read.parquet(path)
@@ -129,7 +122,6 @@ def test_a_load_reads_row_groups_of_its_files_only_and_skips_empty_markers(spark
     loader = IncrementalSilver(spark, root)
     assert loader.read().count() == 0
     assert loader.run(feed, files, max_files=1) == 1
-    open(os.path.join(root, "commits", "0000000002"), "w").close()
     assert [r.RecordId for r in loader.read().collect()] == [1]
     assert loader.run(feed, files) == 1
     assert sorted(r.RecordId for r in loader.read().collect()) == [1, 2]
