@@ -105,3 +105,48 @@ def parts_difference(left: str, right: str) -> Column:
     parts = {p: F.coalesce(a[p], zero) - F.coalesce(b[p], zero) for p in ("d", "f")}
     large = F.when(a["c"].isNotNull() | b["c"].isNotNull(), F.coalesce(a["c"], zero) - F.coalesce(b["c"], zero))
     return _total({**parts, "c": large, "x": a["x"] + b["x"]})
+
+
+# Sums that rows can be taken out of again.  Infinite amounts are counted, not
+# added, as no subtraction would bring a sum back from infinity.
+_SIGNED = ("d", "c", "h", "k", "p", "m", "n")
+
+
+def signed_parts(column: Column | str, removed: Column | str, prefix: str) -> list[Column]:
+    """Aggregates like ``sum_parts``, with the amounts of ``removed`` rows taken out instead of added."""
+    c, size = _col(column), F.abs(_col(column))
+    infinite = size == float("inf")
+    amounts = {
+        "d": F.when(size < SMALL_LIMIT, c.try_cast(SMALL_TYPE)),
+        "c": F.when((size >= SMALL_LIMIT) & (size < LARGE_LIMIT), c.try_cast(LARGE_TYPE)),
+        "h": F.when((size >= LARGE_LIMIT) & ~infinite, c),
+        "k": F.when((size >= LARGE_LIMIT) & ~infinite, 1),
+        "p": F.when(infinite & (c > 0), 1),
+        "m": F.when(infinite & (c < 0), 1),
+        "n": F.when(c.isNotNull(), 1),
+    }
+    return [F.sum(F.when(_col(removed), -a).otherwise(a)).alias(f"{prefix}_{name}") for name, a in amounts.items()]
+
+
+def merge_signed(prefix: str, window=None) -> list[Column]:
+    """Aggregates (or window aggregates) adding up ``signed_parts`` columns."""
+    totals = {f"{prefix}_{part}": F.sum(f"{prefix}_{part}") for part in _SIGNED}
+    return [(total if window is None else total.over(window)).alias(name) for name, total in totals.items()]
+
+
+def signed_total(prefix: str, mean: bool = False) -> Column:
+    """The sum (or mean) of the rows that ``signed_parts`` columns still hold; null if there are none."""
+    part = {name: F.coalesce(F.col(f"{prefix}_{name}"), F.lit(0)) for name in _SIGNED}
+    count = part["n"]
+    small, large = part["d"], part["c"] + part["d"]
+    huge = large.cast("double") + part["h"]
+    small, large, huge = ((t / count if mean else t).cast("double") for t in (small, large, huge))
+    return (
+        F.when(count <= 0, None)
+        .when((part["p"] > 0) & (part["m"] > 0), float("nan"))
+        .when(part["p"] > 0, float("inf"))
+        .when(part["m"] > 0, float("-inf"))
+        .when(part["k"] > 0, huge)
+        .when(part["c"] == 0, small)
+        .otherwise(large)
+    )

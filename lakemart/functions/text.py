@@ -59,3 +59,8 @@ def utc_date(column: Column | str) -> Column:
 def utc_year(column: Column | str) -> Column:
     """Calendar year of a timestamp in UTC."""
     return F.year(utc_date(column))
+
+
+def utc_month(column: Column | str) -> Column:
+    """First day of a timestamp's calendar month in UTC."""
+    return F.trunc(utc_date(column), "month")

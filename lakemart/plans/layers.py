@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.functions.text import utc_date
 from lakemart.plans import jobs
 from lakemart.plans.tables import COUNTRY_MART_CTE, COUNTRY_TOTALS_SQL, LANDED_FEED_SQL, feed_ctes, raw_feed, sql_avg, sql_round, sql_sum, table
 from lakemart.plans.tables import SILVER_ROWS_SQL as _SILVER_ROWS_SQL
@@ -136,7 +137,7 @@ def publish_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def before_last_day(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines delivered before the last delivery day (UTC), and those of that day."""
-    day = F.floor(F.unix_micros("DeliveredAt") / 86_400_000_000)
+    day = utc_date("DeliveredAt")
     last = lines.agg(F.max(day)).first()[0]
     return lines.where(day < F.lit(last)), lines.where(day == F.lit(last))
 

@@ -60,6 +60,7 @@ CASES = [
     ("chains", records.delivery_replacement_chains, records.REPLACEMENT_CHAINS_SQL),
     ("restated_totals", records.restated_country_totals, records.RESTATED_COUNTRY_TOTALS_SQL),
     ("restatement_impact", records.restatement_impact, records.RESTATEMENT_IMPACT_SQL),
+    ("gold_changes", records.gold_changes_by_month, records.GOLD_CHANGES_SQL),
     ("changed_years", records.refresh_changed_years, records.CHANGED_YEARS_SQL),
     ("keyed_silver", records.upsert_silver_by_record, records.RESTATED_SILVER_SQL),
     ("incremental_silver", records.incremental_silver_load, tables.SILVER_ROWS_SQL),
