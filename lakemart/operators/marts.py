@@ -228,6 +228,41 @@ def unit_prices(lines: DataFrame, money: str, tonnage: str) -> DataFrame:
     )
 
 
+def price_volume_change(lines: DataFrame, money: str, tonnage: str) -> DataFrame:
+    """Each (year, category)'s change in value, split into a change of prices and one of volumes.
+
+    Products with value and volume above zero in both years are compared.  Each
+    ratio is the geometric mean of weighting by this year's and by last year's
+    figures (Fisher's index), so prices and volumes multiply to the whole change.
+    """
+    product = ["Category", "Commodity"]
+    sides = [
+        exact_sum(F.when(F.col("UOM") == unit, F.col("FoodValue"))).alias(name)
+        for unit, name in ((money, "v"), (tonnage, "q"))
+    ]
+    sums = lines.where(F.col("Commodity").isNotNull()).groupBy("YearNum", *product).agg(*sides)
+    usable = sums.where(" and ".join(f"{c} > 0 and {c} < double('infinity')" for c in "vq"))
+    before = Window.partitionBy(*product).orderBy("YearNum")
+    years = usable.select(
+        "*", *[F.lag(c).over(before).alias(name) for c, name in (("YearNum", "y0"), ("v", "v0"), ("q", "q0"))]
+    )
+    compared = years.where("y0 = YearNum - 1").groupBy("YearNum", "Category").agg(
+        F.count(F.lit(1)).alias("Products"),
+        F.sum("v").alias("now"),
+        F.sum("v0").alias("then"),
+        F.sum(F.expr("v / q * q0")).alias("then_at_new_prices"),
+        F.sum(F.expr("v0 / q0 * q")).alias("now_at_old_prices"),
+    )
+    return compared.selectExpr(
+        "YearNum",
+        "Category",
+        "Products",
+        "now / then AS ValueRatio",
+        "sqrt((then_at_new_prices / then) * (now / now_at_old_prices)) AS PriceRatio",
+        "sqrt((now_at_old_prices / then) * (now / then_at_new_prices)) AS VolumeRatio",
+    )
+
+
 def world_reconciliation(lines: DataFrame, world: str = "WORLD") -> DataFrame:
     """The delivered world total of each (year, commodity) against the sum of the other lines.
 

@@ -39,6 +39,7 @@ CASES = [
     ("unit_totals", reports.country_unit_totals, reports.COUNTRY_UNIT_TOTALS_SQL),
     ("as_known", records.country_totals_as_known, records.TOTALS_AS_KNOWN_SQL),
     ("unit_prices", records.import_unit_prices, records.UNIT_PRICES_SQL),
+    ("price_volume", records.price_volume_change, records.PRICE_VOLUME_CHANGE_SQL),
     ("world", records.world_total_reconciliation, records.WORLD_RECONCILIATION_SQL),
     ("concentration", reports.supplier_concentration, reports.SUPPLIER_CONCENTRATION_SQL),
     ("summary", reports.country_summary_stats, reports.COUNTRY_SUMMARY_STATS_SQL),
