@@ -28,6 +28,7 @@ from lakemart.sources.document_store import DocumentTarget
 from lakemart.sources.documents import DocumentCollection
 from lakemart.sources.feed import Landing, feed_frame, land_to_bronze, read_bronze
 from lakemart.sources.files import read_parquet, read_written_csv, write_parquet, write_single_csv
+from lakemart.sources.unchanged import Unchanged
 from lakemart.spec import PipelineSpec
 
 log = logging.getLogger("lakemart")
@@ -77,6 +78,10 @@ def write_quarantine(spark: SparkSession, spec: PipelineSpec, bronze: DataFrame)
     return read_parquet(spark, spec.quarantine)
 
 
+def _mart_paths(spec: PipelineSpec) -> tuple[str, str, str]:
+    return spec.gold_by_country, spec.gold_by_year_category, spec.gold_category_average
+
+
 def build_gold(spark: SparkSession, spec: PipelineSpec) -> DataFrame:
     """Store the country, year-category and category-average marts; return the country mart.
 
@@ -87,10 +92,8 @@ def build_gold(spark: SparkSession, spec: PipelineSpec) -> DataFrame:
     silver = read_parquet(spark, spec.silver)
     partials = gold_partials(silver).persist()
     try:
-        country, year_category, category_average = marts_from_partials(partials)
-        write_parquet(country, spec.gold_by_country)
-        write_parquet(year_category, spec.gold_by_year_category)
-        write_parquet(category_average, spec.gold_category_average)
+        for mart, path in zip(marts_from_partials(partials), _mart_paths(spec)):
+            write_parquet(mart, path)
     finally:
         partials.unpersist()
     return read_country_mart(spark, spec)
@@ -195,3 +198,42 @@ def refresh(
     export_yearly_csv(spark, spec)
     export_documents(spark, spec, target)
     return publish_and_report(spark, spec)
+
+
+def refresh_changed_layers(
+    spark: SparkSession, spec: PipelineSpec, source: DataFrame, target: DocumentTarget | None = None
+) -> dict[str, bool]:
+    """Refresh all layers up to the documents, but write only those whose rows change; tells which were written.
+
+    A layer is not even computed while what it is made from stays the same.
+    """
+    layers = Unchanged(spark, spec.fingerprints)
+    rules = repr((spec.money_unit, spec.rollup_labels, sorted(spec.exclusions.items())))
+    bronze = layers.keep("bronze", lambda: land(feed_frame(source)), lambda: ingest_bronze(spark, spec, source))
+
+    def cleaned() -> DataFrame:
+        return clean(read_bronze(spark, spec.bronze), spec.money_unit, spec.rollup_labels, spec.exclusions)
+
+    silver = layers.keep("silver", cleaned, lambda: build_silver(spark, spec), made_from=bronze + rules)
+    partials = gold_partials(read_parquet(spark, spec.silver)).persist()
+    try:
+        names = ("country_mart", "year_category_mart", "category_average_mart")
+        country, _, _ = [
+            layers.keep(name, lambda m=mart: m, lambda m=mart, p=path: write_parquet(m, p), made_from=silver)
+            for name, mart, path in zip(names, marts_from_partials(partials), _mart_paths(spec))
+        ]
+    finally:
+        partials.unpersist()
+
+    def stored_mart() -> DataFrame:
+        return read_parquet(spark, spec.gold_by_country)
+
+    layers.keep("country_csv", stored_mart, lambda: export_country_csv(spark, spec), made_from=country)
+    layers.keep(
+        "yearly_csv",
+        lambda: total_by_year_country_category(read_parquet(spark, spec.silver)),
+        lambda: export_yearly_csv(spark, spec),
+        made_from=silver,
+    )
+    layers.keep("documents", stored_mart, lambda: export_documents(spark, spec, target), made_from=country)
+    return layers.rewritten

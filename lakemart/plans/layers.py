@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.text import utc_date
+from lakemart.operators.clean import annotate, land
 from lakemart.plans import jobs
 from lakemart.plans.tables import COUNTRY_MART_CTE, COUNTRY_TOTALS_SQL, LANDED_FEED_SQL, feed_ctes, raw_feed, sql_avg, sql_round, sql_sum, table
 from lakemart.plans.tables import SILVER_ROWS_SQL as _SILVER_ROWS_SQL
@@ -161,6 +162,35 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.refresh(spark, spec, raw_feed(spark, tables_dir)).report
 
 
+def refresh_with_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh everything from the feed and newly delivered files together; returns the replaced documents."""
+    spec = run_spec(spark, "refresh-new-files", exclusions={"Commodity": SUBTOTALS})
+    store = DocumentCollection(spark, f"{spec.documents}_store")
+    store.load(table(spark, tables_dir, "published_docs"))
+    arrived = read_raw_files(table(spark, tables_dir, "raw_files"))
+    jobs.refresh(spark, spec, raw_feed(spark, tables_dir).unionByName(arrived, allowMissingColumns=True), target=store)
+    return store.read().select("_id", "Country", "TotalValue_MillionUSD")
+
+
+def refresh_if_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh four times as lines arrive, and tell which layers each run had to write.
+
+    The runs see the lines before the last delivery day, the same lines in another
+    order, then also those of the last day that silver drops, then all lines.
+    """
+    spec = run_spec(spark, "refresh-changed")
+    feed = raw_feed(spark, tables_dir)
+    earlier, last_day = before_last_day(feed)
+    dropped = annotate(land(last_day)).where(F.col("Reason").isNotNull()).select(*feed.columns)
+    runs = (earlier, earlier.orderBy(F.xxhash64("RecordId", "SourceFile")), earlier.unionByName(dropped), feed)
+    rows = [
+        (run, layer, written)
+        for run, lines in enumerate(runs, 1)
+        for layer, written in jobs.refresh_changed_layers(spark, spec, lines).items()
+    ]
+    return spark.createDataFrame(rows, "Run INT, Layer STRING, Rewritten BOOLEAN")
+
+
 def unpublish_country_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish, then drop the table entry; return what the mart files still hold."""
     spec = run_spec(spark, "unpublish")

@@ -36,6 +36,7 @@ class PipelineSpec:
     documents: str
     quarantine: str
     published: str
+    fingerprints: str
     database: str = "usda_food"
     table: str = "imports_by_country"
     database_location: str | None = None
@@ -61,6 +62,7 @@ class PipelineSpec:
             documents=f"{root}/documents/imports_by_country",
             quarantine=f"{root}/silver/food_imports_quarantine",
             published=f"{root}/catalog/imports_by_country",
+            fingerprints=f"{root}/catalog/fingerprints",
             database_location=f"{root}/catalog/usda_food.db",
         )
         layout.update(overrides)
