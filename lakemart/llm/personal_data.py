@@ -2,8 +2,8 @@
 
 The rules find e-mail addresses, IPv4 addresses, payment cards and
 international phone numbers in their usual spellings.  The tagger adds other
-spellings it was trained on: national phone numbers and addresses that spell
-out their signs.  It reads overlapping windows wherever a text holds a digit or
+spellings it was trained on: national phone numbers, addresses that spell out
+or bracket their signs, and card numbers with a wrong digit.  It reads overlapping windows wherever a text holds a digit or
 a spelt-out sign, which every such span has; the windows' spans are reconciled
 over the whole document.
 """
@@ -32,13 +32,22 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9]")
+_NUMBERS = re.compile(r"[0-9]+")
+_GROUPS = re.compile(r"(?:[ .-]?[0-9])*")
+_DOMAIN_REST = re.compile(r"(?:\.?[A-Za-z0-9-])*")
 _SPELT_SIGN = re.compile(r"[(\[] ?at ?[)\]]", re.I)
 
 WINDOW, STRIDE = 96, 48
-_LEAST_GAIN = 8.0
+_LEAST_GAIN = 2.0
 _TOGETHER = 512
 
 
+def _byte(number: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    digits = number.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) < 256
+
+
 def _luhn(digits: str) -> bool:
     doubled = [sum(divmod(2 * int(d), 10)) for d in digits[-2::-2]]
     return (sum(doubled) + sum(map(int, digits[::-2]))) % 10 == 0
@@ -63,7 +72,7 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
     found = [("email", a, b) for a, b in _emails(text)]
     if not _NUMBER.search(text):
         return found
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(map(_byte, m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and _luhn(digits):
@@ -108,25 +117,57 @@ def reconcile(spans: list[tuple[str, int, int, float]], taken: list[tuple[str, i
 
 def _plausible(kind: str, text: str) -> bool:
     """Whether the tagger's span has what any such data has."""
-    digits = sum(map(str.isdigit, text))
-    return 7 <= digits <= 15 if kind == "phone" else kind == "email" and bool(_SPELT_SIGN.search(text))
+    numbers = _NUMBERS.findall(text)
+    digits = sum(map(len, numbers))
+    if kind == "email":
+        return bool(_SPELT_SIGN.search(text))
+    if kind == "ip":
+        return len(numbers) == 4 and all(map(_byte, numbers))
+    # an undivided long number that the rules left out is no card
+    return digits <= 19 and len(numbers) > 1 if kind == "card" else 7 <= digits <= 15
+
+
+def joined(text: str, spans: list[tuple[str, int, int, float, bool]]) -> list[tuple[str, int, int, float]]:
+    """The plausible spans of all windows.
+
+    Parts of a span that a window's edge cut (marked True) are put together, and
+    numbers and domains go on to their last group.  How many digits a number has
+    tells cards from phones.
+    """
+    whole: list[tuple[str, int, int, float]] = []
+    for kind, start, end, gain, _ in sorted(s for s in spans if s[4]):
+        if whole and whole[-1][0] == kind and start <= whole[-1][2]:
+            whole[-1] = (kind, whole[-1][1], max(end, whole[-1][2]), max(gain, whole[-1][3]))
+        else:
+            whole.append((kind, start, end, gain))
+    out = []
+    for kind, start, end, gain in whole + [s[:4] for s in spans if not s[4]]:
+        if kind == "email":
+            end = _DOMAIN_REST.match(text, end).end()
+        elif kind != "ip":
+            end = _GROUPS.match(text, end).end()
+            kind = "card" if sum(map(str.isdigit, text[start:end])) > 15 else "phone"
+        if _plausible(kind, text[start:end]):
+            out.append((kind, start, end, gain))
+    return out
 
 
 def all_spans(texts: list[str], tagger: SpanTagger) -> list[list[tuple[str, int, int, bool]]]:
     """Per text the spans of the rules (marked True) and those that the tagger adds, by kind and start."""
     ruled = [rule_spans(text) for text in texts]
     places = [(row, start) for row, text in enumerate(texts) for start in windows(text)]
-    tagged: list[list[tuple[str, int, int, float]]] = [[] for _ in texts]
+    tagged: list[list[tuple[str, int, int, float, bool]]] = [[] for _ in texts]
     for k in range(0, len(places), _TOGETHER):
         some = places[k : k + _TOGETHER]
         x = np.stack([classes(texts[row][start : start + WINDOW], WINDOW) for row, start in some], axis=1)
         for (row, at), spans in zip(some, tagger.decode(x)):
             for kind, start, end, gain in spans:
                 cut = (start == 0 and at > 0) or (end == WINDOW and at + WINDOW < len(texts[row]))
-                if not cut and gain >= _LEAST_GAIN and _plausible(kind, texts[row][at + start : at + end]):
-                    tagged[row].append((kind, at + start, at + end, gain))
+                if gain >= _LEAST_GAIN:
+                    tagged[row].append((kind, at + start, at + end, gain, cut))
     out = []
-    for rules, more in zip(ruled, tagged):
+    for text, rules, spans in zip(texts, ruled, tagged):
+        more = joined(text, spans)
         spans = [(*s, True) for s in rules] + [(*s, False) for s in (reconcile(more, rules) if more else [])]
         out.append(sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])))
     return out
@@ -153,7 +194,11 @@ def labelled_examples(count: int = 5000, seed: int = 11, width: int = 72) -> lis
                 f"({number(3)}) {number(3)}-{number(4)}",
                 f"({number(3)}) {number(3)}{sign}{number(4)}",
                 sign.join((number(3), number(3), number(4))),
-                f"0{number(2)}{sign}{number(3)}{sign}{number(4)}",
+                sign.join((number(3), number(3), number(4))),
+                f"0{number(2)}{sign}{number(rng.randint(3, 4))}{sign}{number(4)}",
+                f"0{number(2)} {number(4)} {number(4)}",
+                f"0{number(4)} {number(6)}",
+                f"1{sign}{number(3)}{sign}{number(3)}{sign}{number(4)}",
                 f"+{number(2)} {number(3)}{sign}{number(3)}{sign}{number(3)}",
                 f"+{number(rng.randint(9, 12))}",
             )
@@ -183,7 +228,7 @@ def labelled_examples(count: int = 5000, seed: int = 11, width: int = 72) -> lis
 
     makers = {
         "email": email,
-        "ip": lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)),
+        "ip": lambda: rng.choice((".", "[.]")).join(str(rng.randint(0, 255)) for _ in range(4)),
         "card": lambda: rng.choice(("", " ", "-")).join(number(4) for _ in range(4)),
         "phone": phone,
     }
@@ -191,7 +236,7 @@ def labelled_examples(count: int = 5000, seed: int = 11, width: int = 72) -> lis
     for _ in range(count):
         text, spans = "", []
         while len(text) < width:
-            kind = rng.choice((*KINDS, "phone", "email")) if rng.random() < 0.12 else None
+            kind = rng.choice((*KINDS, "phone", "email")) if rng.random() < 0.25 else None
             piece = makers[kind]() if kind else plain_number() if rng.random() < 0.15 else word()
             if kind and len(text) + len(piece) <= width:
                 spans.append((kind, len(text), len(text) + len(piece)))

@@ -69,6 +69,53 @@ def test_tagger_on_held_out_examples():
     assert hits / (hits + wrong) > 0.9 and hits / (hits + missed) > 0.9
 
 
+# Made-up sentences; every bracketed stretch is personal data.
+SENTENCES = """
+Call me on <555-123-4567> today.
+You can reach our office at <(212) 555-0187> between nine and five.
+Ring <020 7946 0958> for bookings.
+Her mobile: <07700 900123>
+Fax <030-123-4567> or write.
+write to <jane [at] example.org> please
+Contact: <bob.smith (at) mail.example.com>
+mail me: <anna(at)firma.de>
+The server is at <192.168.1.20> port 80.
+Card <4539 1488 0343 6467> expires soon.
+Send it to <support [at] shop.io> or call <555 010 4477>.
+Tel. <(030) 123 4567>, Berlin
+For help dial <1-800-555-0199>.
+his phone is <617-555-0149> and hers <617-555-0150>
+Question? ask <info (at) company.net>
+we met; her cell was <(917) 555-0111>, I think
+card no <4539-1488-0343-6468>
+the host <10[.]0[.]0[.]7> is down again
+In 2019-03-04 we sold 1,234,567 units for 12.50 each.
+Order #12345678 shipped 2020, flight 447 left at 12:45 on 03.04.2021.
+ISBN 978-3-16-148410-0, population 8 123 456 in 2001
+"""
+
+
+def test_personal_data_in_sentences():
+    texts, wanted = [], []
+    for line in SENTENCES.strip().splitlines():
+        parts = re.split("[<>]", line)
+        texts.append("".join(parts))
+        wanted.append(set(parts[1::2]))
+    found = [{text[a:b] for _, a, b, _ in spans} for text, spans in zip(texts, personal_data.all_spans(texts, personal_data.default_tagger()))]
+    assert sum(len(f & w) for f, w in zip(found, wanted)) >= 0.9 * sum(map(len, wanted))
+    assert not any(f - w for f, w in zip(found, wanted) if not w)
+
+
+def test_long_numbers_and_window_edges():
+    texts = ["0" * 5000 + ".1.1.1", "9" * 9000, "x" * 90 + " 212-555-0100 " + "y" * 50, "1.2.3." + "7" * 5000]
+    found = personal_data.all_spans(texts, personal_data.default_tagger())
+    assert found[0] == [("ip", 0, 5006, True)] and found[1] == found[3] == []
+    assert found[2] == [("phone", 91, 103, False)]
+    halves = [("email", 0, 60, 5.0, True), ("email", 48, 96, 7.0, True)]
+    text = "a" * 50 + " (at) " + "b" * 39 + ".com end"
+    assert personal_data.joined(text, halves) == [("email", 0, 99, 7.0)]
+
+
 def test_reconciling_prefers_the_larger_gain():
     spans = [("phone", 0, 5, 3.0), ("phone", 4, 9, 4.0), ("phone", 9, 12, 1.0), ("phone", 20, 30, 9.0)]
     assert personal_data.reconcile(spans, [("ip", 25, 26)]) == [("phone", 4, 9), ("phone", 9, 12)]
