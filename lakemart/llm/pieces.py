@@ -32,6 +32,7 @@ SPACE = "▁"
 _MORE_SPACE = "￿"  # stands for a space after a space while texts are cut into stretches
 _SPACE_AFTER = re.compile(r"(?:^|(?<= )) ")
 _LONGEST_KEPT = 48
+_FIRST_RANK = 100.0
 
 Segmentation = tuple[float, tuple[int, ...]]
 
@@ -49,7 +50,10 @@ class PieceLattice:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-        self.pieces = {model.id_to_piece(i): (i, model.get_score(i)) for i in plain}
+        scores = np.array([model.get_score(i) for i in plain])
+        if (scores == np.round(scores)).all():  # ranks of merges, which do not add up; by Zipf's law they tell frequencies
+            scores = -np.log(_FIRST_RANK - scores)
+        self.pieces = {model.id_to_piece(i): (i, score) for i, score in zip(plain, scores.tolist())}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
             raise ValueError("this vocabulary has pieces that cross from a word into a space")
         # every beginning of a piece; those that are pieces themselves with their score and id
@@ -84,19 +88,28 @@ class PieceLattice:
         return tuple(self.bytes.get(b, self.unknown) for b in character.encode("utf-8", "replace"))
 
     def best(self, text: str, count: int) -> list[Segmentation]:
-        """The ``count`` best segmentations of a stretch (all, if it has fewer), ties by ids."""
+        """The ``count`` best segmentations of a stretch (all, if it has fewer); of ties, those found first."""
         edges, forward = self._edges(text), [0.0]
         for ways in edges[1:]:
             forward.append(max(forward[start] + score for start, score, _ in ways))
-        agenda: list[tuple[float, tuple[int, ...], int, float]] = [(-forward[-1], (), len(text), 0.0)]
+        # estimate, place, order of arrival, score behind the place, and the steps taken so far as linked pairs
+        agenda: list[tuple] = [(-round(forward[-1], 6), len(text), 0, 0.0, None)]
         found: list[Segmentation] = []
+        arrived = 0
         while agenda and len(found) < count:
-            _, ids, at, behind = heapq.heappop(agenda)
+            _, at, _, behind, steps = heapq.heappop(agenda)
             if not at:
-                found.append((behind, ids))
+                ids: list[int] = []
+                while steps:
+                    own, steps = steps
+                    ids += own
+                found.append((behind, tuple(ids)))
                 continue
             for start, score, own in edges[at]:
-                heapq.heappush(agenda, (-(forward[start] + behind + score), own + ids, start, behind + score))
+                arrived += 1
+                # rounded, so that of ways that are equally good the one nearest its end is followed first
+                estimate = -round(forward[start] + behind + score, 6)
+                heapq.heappush(agenda, (estimate, start, arrived, behind + score, (own, steps)))
         return found
 
     def _best_and_loss(self, text: str) -> bytes:
@@ -253,7 +266,12 @@ def segment_texts(docs: DataFrame, model_file: str, count: int = 3) -> DataFrame
     ``ids`` (little-endian, 32 bits each) and ``score`` belong to the best one.
     ``alternatives`` holds the next best with their scores, each as the
     stretches of ``ids`` it replaces: from ``at``, ``length`` ids give way to
-    others.  A null or empty text has no ids and no alternatives.
+    others.  A null or empty text has no ids and no alternatives; of equally good
+    segmentations, those the search finds first are taken, always the same ones.
+
+    The pieces' scores are taken as log frequencies.  A vocabulary made for pair
+    merging has ranks instead, which are turned into such by Zipf's law, so its
+    ids can differ from those an encoder gets by merging pairs.
     """
     ship_package(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(

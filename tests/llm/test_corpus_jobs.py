@@ -210,6 +210,13 @@ def test_segmentations_are_the_best_and_spell_the_text(spark, docs):
     for stretch in ("the", "mill", "▁a", "inner"):
         expected = sorted(every("▁" + stretch), reverse=True)[:4]
         assert np.allclose([score for score, _ in lattice.best("▁" + stretch, 4)], expected)
+    for text in ("the mill turns", "a b", " inner  part"):  # whole texts
+        (ids, score, others), = lattice.encode(pieces.pa.array([text]), 3)
+        ranked = sorted(every("▁" + text.replace(" ", "▁")), reverse=True)[:3]
+        assert np.allclose([score, *(s for s, _ in others)], ranked) and lattice.decode(ids) == text
+    word = "abcab" * 20_000  # one word without spaces
+    (ids, score, others), = lattice.encode(pieces.pa.array([word]), 3)
+    assert lattice.decode(ids) == word and score >= others[0][0] >= others[1][0]
     back = pieces.decode_texts(pieces.segment_texts(docs, model).select("doc_id", "ids"), model)
     assert sorted(r["text"] for r in back.collect()) == sorted(r[0] or "" for r in docs.select("text").collect())
 
