@@ -6,9 +6,8 @@ by n documents gives n - 1 pairs however common it is.  Each pair is aligned by
 patience diff on line hashes, and the aligned blocks leave the later document.
 
 An alignment rises in both texts, so it cannot hold every copy of a repeated
-passage, nor passages in swapped order.  The shared runs themselves leave the
-later document too: every line of a passage lies in a run that starts or ends in
-it, so none stays, wherever the earlier documents have it.
+passage, nor passages in swapped order.  Where a shared run is left, the texts
+are aligned again from that run on, until no passage is shared.
 """
 
 from __future__ import annotations
@@ -105,28 +104,41 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
+def _place(run: np.ndarray, lines: np.ndarray) -> int | None:
+    """Where a run of lines stands in a text."""
+    wanted, text = run.tobytes(), lines.tobytes()
+    at = text.find(wanted)
+    while at % 8 and at > 0:  # bytes of two lines that only look like the run
+        at = text.find(wanted, at + 1)
+    return at // 8 if at >= 0 else None
+
+
 def shared_lines(
     later: list[int], words: list[int], earlier: list[int], shared_runs: list[int], least_words: int
 ) -> list[int]:
-    """Lines of the later text in aligned blocks of at least ``least_words`` words, or in shared runs.
+    """Lines of the later text in aligned blocks of at least ``least_words`` words.
 
+    The whole texts are aligned first.  A shared run that this leaves standing is
+    a repeated or moved passage; the texts are aligned again from there.
     ``shared_runs`` are the places in ``run_borders`` of the runs that the earlier text has.
     """
-    first, end = run_borders(np.array(words), least_words)
-    edges = np.zeros(len(words) + 1, np.int64)
-    np.add.at(edges, first[shared_runs], 1)
-    np.add.at(edges, end[shared_runs], -1)
-    found: list[int] = np.flatnonzero(np.cumsum(edges)).tolist()
-    block: list[int] = []
-    last = (-2, -2)
-    for match in [*patience_matches(later, earlier), (-9, -9)]:
-        if match != (last[0] + 1, last[1] + 1):
-            if sum(words[k] for k in block) >= least_words:
-                found += block
-            block = []
-        block.append(match[0])
-        last = match
-    return sorted(set(found))
+    upto = np.concatenate([[0], np.cumsum(words)])
+    gone = np.zeros(len(words), bool)
+    own, other = np.array(later, np.int64), np.array(earlier, np.int64)
+
+    def remove_blocks(matches: list[tuple[int, int]], start: int):
+        pairs = np.array(matches, np.int64).reshape(-1, 2)
+        breaks = np.flatnonzero((np.diff(pairs, axis=0) != 1).any(axis=1)) + 1
+        for block in np.split(pairs[:, 0] + start, breaks):
+            if len(block) and upto[block[-1] + 1] - upto[block[0]] >= least_words:
+                gone[block] = True
+
+    remove_blocks(patience_matches(later, earlier), 0)
+    first, end = (borders[shared_runs].tolist() for borders in run_borders(np.array(words), least_words))
+    for a, b in zip(first, end):
+        if not gone[a:b].all() and (at := _place(own[a:b], other)) is not None:
+            remove_blocks(patience_matches(later[a:b], earlier[at : at + b - a]), a)
+    return np.flatnonzero(gone).tolist()
 
 
 def _hashed(least_words: int):

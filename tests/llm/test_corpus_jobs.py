@@ -186,6 +186,15 @@ def test_repeated_and_swapped_passages_leave_every_later_document(spark):
     assert [found[k]["removed_lines"] for k in range(len(texts))] == expected
 
 
+def test_alignment_decides_what_goes(monkeypatch):
+    a, b, words = [1, 2, 3, 4, 1, 2], [9, 1, 2, 8], [2] * 6
+    first, end = line_dedup.run_borders(np.array(words), 4)
+    shared = [k for k, (i, j) in enumerate(zip(first, end)) if a[i:j] == [1, 2]]
+    assert line_dedup.shared_lines(a, words, b, shared, 4) == [0, 1, 4, 5]
+    monkeypatch.setattr(line_dedup, "patience_matches", lambda a, b: [])
+    assert line_dedup.shared_lines(a, words, b, shared, 4) == []
+
+
 def test_patience_matches_are_common_and_rising():
     rng = random.Random(2)
     for _ in range(300):
