@@ -43,10 +43,14 @@ SEGMENTED_DDL = (
 
 
 class PieceLattice:
-    """Keeps the best segmentation of up to ``capacity`` stretches: its score, what the second best loses, its ids."""
+    """Keeps the best segmentation of up to ``capacity`` stretches: its score, what the second best loses, its ids.
+
+    When half of them are new, those not used since the last such time are forgotten.
+    """
 
     def __init__(self, model_file: str, capacity: int = 200_000):
         self.kept: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
@@ -59,7 +63,7 @@ class PieceLattice:
         # every beginning of a piece; those that are pieces themselves with their score and id
         self.beginnings: dict[str, tuple | None] = {p[:k]: None for p in self.pieces for k in range(1, len(p))}
         self.beginnings |= {piece: (score, (i,)) for piece, (i, score) in self.pieces.items()}
-        self.joined = {piece[k : k + 2] for piece in self.pieces for k in range(len(piece) - 1)}
+        self.joined = {pair for piece in self.pieces for pair in zip(piece, piece[1:])}
         self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
         self.unknown, self.capacity = model.unk_id(), capacity
         self.unknown_score = min(score for _, score in self.pieces.values()) - 10
@@ -130,9 +134,10 @@ class PieceLattice:
                     continue
                 else:
                     break
-                score = best + found[0]
-                if score > first[end]:
-                    second[end] = max(first[end], next_best + found[0])
+                score, so_far = best + found[0], first[end]
+                if score > so_far:
+                    other = next_best + found[0]
+                    second[end] = so_far if so_far > other else other
                     first[end], back[end] = score, (start, found[1])
                 elif score > second[end]:
                     second[end] = score
@@ -153,16 +158,16 @@ class PieceLattice:
     def _part(self, text: str) -> bytes:
         found = self.kept.get(text)
         if found is None:
-            found = self._best_and_loss(text)
+            found = self.older.get(text) or self._best_and_loss(text)
             if len(text) <= _LONGEST_KEPT:
-                if len(self.kept) >= self.capacity:
-                    self.kept.clear()
+                if len(self.kept) >= self.capacity // 2:
+                    self.kept, self.older = {}, self.kept
                 self.kept[text] = found
         return found
 
     def parts(self, text: str) -> list[str]:
         """Cut a stretch where no piece holds both neighbours."""
-        cuts = [k for k in range(1, len(text)) if text[k - 1 : k + 1] not in self.joined]
+        cuts = [k for k, pair in enumerate(zip(text, text[1:]), 1) if pair not in self.joined]
         return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
 
     def _stretch(self, stretch: str) -> bytes:
