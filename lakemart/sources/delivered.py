@@ -25,15 +25,20 @@ WINDOWS_1252 = "windows-1252"
 # windows-1252 has printable characters (the euro sign, curly quotes, dashes).
 # The table is taken from Python's codec: byte -> character for that range,
 # bytes it leaves undefined keep their ISO-8859-1 control character.
-_C1 = "".join(chr(b) for b in range(0x80, 0xA0))
-_CP1252 = "".join(
+C1 = "".join(chr(b) for b in range(0x80, 0xA0))
+CP1252 = "".join(
     bytes([b]).decode("cp1252", errors="ignore") or chr(b) for b in range(0x80, 0xA0)
 )
 
 
 def decode_windows_1252(column: Column) -> Column:
     """Text read as ISO-8859-1 from windows-1252 bytes, turned into what those bytes mean."""
-    return F.translate(column, _C1, _CP1252)
+    return F.translate(column, C1, CP1252)
+
+
+def read_as(charset: str) -> str:
+    """The character set that Spark's CSV files of a declared one are read and written in."""
+    return ISO_8859_1 if charset.lower() in ("windows-1252", "cp1252") else charset
 
 
 def _positional_schema(width: int) -> StructType:
@@ -61,7 +66,7 @@ def read_delivered_files(
     charsets = sorted(r[0] for r in meta.select("Encoding").distinct().collect())
     parts = []
     for charset in charsets:
-        reads_as = ISO_8859_1 if charset.lower() in ("windows-1252", "cp1252") else charset
+        reads_as = read_as(charset)
         names = meta.where(F.col("Encoding") == charset).select("_file")
         lines = (
             spark.read.options(**QUOTING)
