@@ -137,7 +137,7 @@ def test_dedup_is_idempotent(spark, odd_dir):
 def test_lines_are_dealt_out_before_they_are_compared(spark):
     lines = [(1, "1.0", "f1", _t(1)), (1, "1.0", "f1", _t(1)), (1, "2.0", "f2", _t(2)), (2, None, "f1", _t(1))]
     feed = spark.createDataFrame(lines, "RecordId bigint, FoodValue string, SourceFile string, DeliveredAt timestamp")
-    for rows, count in ((records.latest_versions(feed), 2),):
+    for rows, count in ((records.dedup_lines(feed), 3), (records.latest_versions(feed), 2)):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         above, below = plan.split("Exchange")  # one shuffle, and nothing held or sorted before it
         assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
