@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
+from pathlib import Path
 
 from lakemart.plans import jobs
 from lakemart.sources.feed import land_to_bronze
@@ -63,3 +65,12 @@ def test_bronze_keeps_line_breaks_and_other_columns(spark, scratch):
     assert [(r.Notes, r.Port) for r in landing.bronze.orderBy("RecordId").collect()] == [
         (t, f"0{k}") for k, t in enumerate(texts)
     ]
+
+
+def test_bronze_is_stored_compressed(spark, scratch):
+    feed = spark.range(5000).selectExpr("id AS RecordId", "'Fresh berries, n.e.s.' AS Commodity", "'PERU' AS Country")
+    bronze = land_to_bronze(spark, feed, f"{scratch}/bronze").bronze
+    parts = list(Path(scratch, "bronze").glob("part-*"))
+    text = sum(len(gzip.decompress(p.read_bytes())) for p in parts)
+    assert 4 * sum(p.stat().st_size for p in parts) < text
+    assert bronze.count() == 5000
