@@ -33,6 +33,7 @@ _MORE_SPACE = "
 _SPACE_AFTER = re.compile(r"(?:^|(?<= )) ")
 _LONGEST_KEPT = 48
 _FIRST_RANK = 100.0
+_HEAD = struct.Struct("<dd").unpack_from
 
 Segmentation = tuple[float, tuple[int, ...]]
 
@@ -43,14 +44,14 @@ SEGMENTED_DDL = (
 
 
 class PieceLattice:
-    """Keeps the best segmentation of up to ``capacity`` stretches: its score, what the second best loses, its ids.
+    """Keeps the best segmentation of stretches and their parts: its score, what the second best loses, its ids.
 
-    When half of them are new, those not used since the last such time are forgotten.
+    Once more than ``capacity`` of either are kept, they are forgotten before the next texts.
     """
 
-    def __init__(self, model_file: str, capacity: int = 200_000):
+    def __init__(self, model_file: str, capacity: int = 100_000):
         self.kept: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
@@ -60,9 +61,15 @@ class PieceLattice:
         self.pieces = {model.id_to_piece(i): (i, score) for i, score in zip(plain, scores.tolist())}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
             raise ValueError("this vocabulary has pieces that cross from a word into a space")
-        # every beginning of a piece; those that are pieces themselves with their score and id
-        self.beginnings: dict[str, tuple | None] = {p[:k]: None for p in self.pieces for k in range(1, len(p))}
-        self.beginnings |= {piece: (score, (i,)) for piece, (i, score) in self.pieces.items()}
+        # the pieces as a tree of characters: what may follow, then score and ids if the way up to here is a piece
+        self.tree: dict[str, list] = {}
+        for piece, (i, score) in self.pieces.items():
+            following = self.tree
+            for character in piece:
+                node = following.setdefault(character, [{}, None, None])
+                following = node[0]
+            node[1:] = score, (i,)
+        self._number_tree()
         self.joined = {pair for piece in self.pieces for pair in zip(piece, piece[1:])}
         self.bytes = {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)}
         self.unknown, self.capacity = model.unk_id(), capacity
@@ -73,17 +80,30 @@ class PieceLattice:
         self.lengths = np.fromiter(map(len, parts), np.int64, len(parts))
         self.starts, self.spelling = np.cumsum(self.lengths) - self.lengths, np.frombuffer(b"".join(parts), np.uint8)
 
+    def _number_tree(self) -> None:
+        """The tree as arrays: steps from node to node, in the order of node and character, and each node's piece."""
+        steps, ids, scores, nodes = [], [-1], [0.0], [(0, self.tree)]
+        for number, following in nodes:
+            for character, (after, score, own) in following.items():
+                steps.append((number << 21 | ord(character), len(ids)))
+                nodes.append((len(ids), after))
+                ids.append(own[0] if own else -1)
+                scores.append(score or 0.0)
+        self.steps, self.reached = np.array(sorted(steps), np.int64).T.copy()
+        self.node_ids, self.node_scores = np.array(ids), np.array(scores)
+
     def _edges(self, text: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
         """By end: (start, score, ids).  A character without a piece is spelt in bytes, or unknown."""
         edges: list[list] = [[] for _ in range(len(text) + 1)]
-        beginnings, size = self.beginnings, len(text)
-        for start in range(size):
-            for end in range(start + 1, size + 1):
-                found = beginnings.get(text[start:end], False)
-                if found:
-                    edges[end].append((start, *found))
-                elif found is False:
+        for start in range(len(text)):
+            following = self.tree
+            for end, character in enumerate(text[start:], start + 1):
+                node = following.get(character)
+                if node is None:
                     break
+                following, score, ids = node
+                if ids:
+                    edges[end].append((start, score, ids))
             if not edges[start + 1] or edges[start + 1][-1][0] != start:
                 edges[start + 1].append((start, self.unknown_score, self._in_bytes(text[start])))
         return edges
@@ -121,64 +141,129 @@ class PieceLattice:
 
         One pass keeps, for every position, the scores of the best two ways to get there.
         """
-        size, find = len(text), self.beginnings.get
+        size, tree = len(text), self.tree
         first, second = [0.0] + [-np.inf] * size, [-np.inf] * (size + 1)
-        back: list = [None] * (size + 1)
+        origin, taken = [0] * (size + 1), [()] * (size + 1)
         for start in range(size):
-            best, next_best, spelt = first[start], second[start], False
-            for end in range(start + 1, size + 1):
-                found = find(text[start:end], False)
-                if found:
-                    spelt = spelt or end == start + 1
-                elif found is None:
-                    continue
-                else:
+            best, next_best, following, end = first[start], second[start], tree, start
+            for character in text[start:]:
+                node = following.get(character)
+                if node is None:
                     break
-                score, so_far = best + found[0], first[end]
+                end += 1
+                following, score, own = node
+                if own is None:
+                    continue
+                score, so_far = best + score, first[end]
                 if score > so_far:
-                    other = next_best + found[0]
+                    other = next_best + node[1]
                     second[end] = so_far if so_far > other else other
-                    first[end], back[end] = score, (start, found[1])
+                    first[end], origin[end], taken[end] = score, start, own
                 elif score > second[end]:
                     second[end] = score
-            if not spelt:
+            if text[start] not in tree or tree[text[start]][2] is None:
                 end, score = start + 1, best + self.unknown_score
                 if score > first[end]:
                     second[end] = max(first[end], next_best + self.unknown_score)
-                    first[end], back[end] = score, (start, self._in_bytes(text[start]))
+                    first[end], origin[end], taken[end] = score, start, self._in_bytes(text[start])
                 elif score > second[end]:
                     second[end] = score
         ids, at = [], size
         while at:
-            at, own = back[at]
-            ids.append(own)
+            ids.append(taken[at])
+            at = origin[at]
         flat = [i for own in reversed(ids) for i in own]
         return struct.pack(f"<dd{len(flat)}I", first[size], first[size] - second[size], *flat)
 
-    def _part(self, text: str) -> bytes:
-        found = self.kept.get(text)
-        if found is None:
-            found = self.older.get(text) or self._best_and_loss(text)
-            if len(text) <= _LONGEST_KEPT:
-                if len(self.kept) >= self.capacity // 2:
-                    self.kept, self.older = {}, self.kept
-                self.kept[text] = found
-        return found
+    def _all_best(self, texts: list[str]) -> dict[str, bytes]:
+        """What ``_best_and_loss`` gives for each text, for many short ones at a time."""
+        short = [t for t in texts if len(t) <= _LONGEST_KEPT]
+        found = {t: self._best_and_loss(t) for t in texts if len(t) > _LONGEST_KEPT}
+        if not short:
+            return found
+        characters = np.frombuffer("".join(short).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        sizes = np.fromiter(map(len, short), np.int64, len(short))
+        owner = np.repeat(np.arange(len(short)), sizes)
+        begins = np.cumsum(sizes) - sizes
+        place = np.arange(len(characters)) - begins[owner]
+        # all pieces from all places, one character further at a time
+        at, node, edges, length = np.arange(len(characters)), np.zeros(len(characters), np.int64), [], 0
+        spelt = np.zeros(len(characters), bool)
+        while len(at):
+            step = node << 21 | characters[at + length]
+            k = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[k] == step
+            at, node, length = at[known], self.reached[k[known]], length + 1
+            piece = self.node_ids[node] >= 0
+            if length == 1:
+                spelt[at[piece]] = True
+            edges.append((at[piece], node[piece], np.full(piece.sum(), length)))
+            more = place[at] + length < sizes[owner[at]]
+            at, node = at[more], node[more]
+        start, node, length = map(np.concatenate, zip(*edges))
+        order = np.argsort(place[start] * 1024 + length, kind="stable")
+        start, node, length = start[order], node[order], length[order]
+        turns = np.flatnonzero(np.diff(place[start] * 1024 + length)) + 1
+        # every text has one slot more than characters; each turn takes one place and length in all texts
+        source, score = start + owner[start], self.node_scores[node]
+        first, second = np.full((2, len(characters) + len(short)), -np.inf)
+        first[begins + np.arange(len(short))] = 0.0
+        taken, back = np.zeros((2, len(first)), np.int64)
+        for a, b in zip([0, *turns.tolist()], [*turns.tolist(), len(start)]):
+            if a == b:
+                continue
+            here, there = source[a:b], source[a:b] + length[a]
+            new, other, so_far = first[here] + score[a:b], second[here] + score[a:b], first[there]
+            better = new > so_far
+            second[there] = np.where(better, np.maximum(so_far, other), np.maximum(second[there], new))
+            won = there[better]
+            first[won], taken[won], back[won] = new[better], node[a:b][better], length[a]
+        whole = np.ones(len(short), bool)
+        whole[owner[~spelt]] = False  # these hold characters without a piece
+        found |= {short[k]: self._best_and_loss(short[k]) for k in np.flatnonzero(~whole).tolist()}
+        texts_left = np.flatnonzero(whole)
+        begin = begins[texts_left] + texts_left
+        end = begin + sizes[texts_left]
+        counts, slot, walked = np.zeros(len(texts_left), np.int64), end.copy(), []
+        left = np.arange(len(texts_left))
+        while len(left):
+            walked.append((left, counts[left], self.node_ids[taken[slot[left]]]))
+            slot[left] -= back[slot[left]]
+            counts[left] += 1
+            left = left[slot[left] > begin[left]]
+        ends = np.cumsum(counts + 4)
+        packed = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint32)
+        heads = np.stack([first[end], first[end] - second[end]], axis=1).view(np.uint32)
+        packed[(ends - counts - 4)[:, None] + np.arange(4)] = heads
+        for texts_at, steps_back, ids in walked:
+            packed[ends[texts_at] - 1 - steps_back] = ids
+        data, bounds = packed.tobytes(), (4 * ends).tolist()
+        return found | {short[k]: data[a:b] for k, a, b in zip(texts_left.tolist(), [0, *bounds], bounds)}
 
     def parts(self, text: str) -> list[str]:
         """Cut a stretch where no piece holds both neighbours."""
         cuts = [k for k, pair in enumerate(zip(text, text[1:]), 1) if pair not in self.joined]
         return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
 
-    def _stretch(self, stretch: str) -> bytes:
-        text = SPACE + stretch.replace(_MORE_SPACE, SPACE)
-        if text in self.kept:
-            return self.kept[text]
-        found = list(map(self._part, self.parts(text)))
-        if len(found) == 1:
-            return found[0]
-        scores, losses = zip(*(struct.unpack_from("<dd", f) for f in found))
-        return struct.pack("<dd", sum(scores), min(losses)) + b"".join(f[16:] for f in found)
+    def _stretches(self, stretches: list[str]) -> list[bytes]:
+        for kept in (self.words, self.kept):
+            if len(kept) > self.capacity:
+                kept.clear()
+        cut = {s: self.parts(SPACE + s.replace(_MORE_SPACE, SPACE)) for s in stretches if s not in self.words}
+        new = list({part for parts in cut.values() for part in parts if part not in self.kept})
+        self.kept |= self._all_best(new)
+        for stretch, parts in cut.items():
+            found = [self.kept[part] for part in parts]
+            if len(found) > 1:
+                scores, losses = zip(*[_HEAD(f) for f in found])
+                found = [struct.pack("<dd", sum(scores), min(losses)) + b"".join([f[16:] for f in found])]
+            self.words[stretch] = found[0]
+        out = [self.words[s] for s in stretches]
+        for kept, added in ((self.words, cut), (self.kept, new)):
+            for text in added:
+                if len(text) > _LONGEST_KEPT:
+                    del kept[text]
+        return out
 
     def _others(self, stretch: str, chosen: tuple[int, ...], count: int) -> list[Segmentation]:
         """The best segmentations of a stretch after the chosen one."""
@@ -192,7 +277,7 @@ class PieceLattice:
         words = pc.split_pattern(pa.array(marked, pa.string()), " ")
         distinct = words.flatten().dictionary_encode()
         stretches, codes = distinct.dictionary.to_numpy(zero_copy_only=False), distinct.indices.to_numpy()
-        parts = list(map(self._stretch, stretches))
+        parts = self._stretches(stretches.tolist())
         lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4 - 4
         pool = np.frombuffer(b"".join(parts), np.uint32)
         starts = np.cumsum(lengths + 4) - lengths

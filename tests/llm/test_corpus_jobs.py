@@ -283,3 +283,15 @@ def test_empty_tables_give_empty_results(spark, empty, vocabulary, scratch):
 def test_checksums_name_the_stored_ids(docs, vocabulary):
     row = packing.token_pieces(docs.where("doc_id = 3"), vocabulary, 2, 4096).select("ids", F.crc32("ids")).first()
     assert row[1] == zlib.crc32(bytes(row[0]))
+
+
+def test_many_short_stretches_are_segmented_together(monkeypatch):
+    """Only characters without a piece and long stretches are searched one by one, with the same outcome."""
+    lattice = pieces.PieceLattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    plain = ["▁thanenan", "ciónarrrque", "e", "▁", "▁▁▁", "gestkeit", "ab" * 24]  # made-up words
+    odd = ["\U00012345", "a\U00012345b", "\U00012345" * 3, "ab" * 40]
+    alone = {text: lattice._best_and_loss(text) for text in plain + odd}
+    assert lattice._all_best(plain + odd) == alone
+    assert lattice._all_best(odd[:3]) == {text: alone[text] for text in odd[:3]} and lattice._all_best([]) == {}
+    monkeypatch.setattr(lattice, "_best_and_loss", None)
+    assert lattice._all_best(plain) == {text: alone[text] for text in plain}
